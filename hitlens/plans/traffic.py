@@ -223,3 +223,13 @@ def scan_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = [SCAN_SITE] + ([other] if other is not None else [])
     return store.read_hits(spark, path, app_ids=sites, first_day=SCAN_FIRST_DAY,
                            last_day=SCAN_LAST_DAY).select(*read_table(spark, tables_dir, "hits").columns)
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.sessions import sessions
+    return sessions(stored_hits(read_table(spark, tables_dir, "hits")))
+
+
+def hit_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.quality import hit_quality
+    return hit_quality(read_table(spark, tables_dir, "hits"))
