@@ -109,12 +109,14 @@ def daily_report(stored: DataFrame, ip_blocks: DataFrame) -> DataFrame:
         entry("os", agents.operating_system(ua), False),
         entry("city", null_s, True))).alias("e")).select("app_id", "day", "e.*")
     counted = long.groupBy("app_id", "day", "metric", "dim_value", "a", "b", "c").agg(_n())
-    plain = counted.where(F.col("metric") != "city").select("app_id", "day", "metric", "dim_value", "n")
-    city = (geo.locate(counted.where(F.col("metric") == "city").drop("dim_value"), ip_blocks)
-            .where(F.col("city_id").isNotNull())
-            .groupBy("app_id", "day", "metric", F.col("city_id").cast("string").alias("dim_value"))
+    # Every row meets the lookup (only city rows carry octets, so only they can match);
+    # a city row takes its city as value and rows of one city are summed again.  One
+    # scan of hits feeds all four metrics, and the second aggregate sees report rows.
+    placed = geo.locate(counted, ip_blocks, salt_misses=True)
+    value = F.when(F.col("metric") == "city", F.col("city_id").cast("string")).otherwise(F.col("dim_value"))
+    return (placed.where(value.isNotNull())
+            .groupBy("app_id", "day", "metric", value.alias("dim_value"))
             .agg(F.sum("n").alias("n")))
-    return plain.unionByName(city)
 
 
 def wide_report(report: DataFrame) -> DataFrame:
