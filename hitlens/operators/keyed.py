@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .dedup import first_per_key, latest_per_key
 
 VALUE_FIELDS = ["name", "email", "password"]
@@ -97,7 +98,7 @@ def replay(users: DataFrame, changes: DataFrame) -> DataFrame:
     Retractions act only while the user exists.  The result has one row per user that
     exists at the end; recreated users have null post_count and tagged.
     """
-    log = changes.distinct()
+    log = checkpointed(changes.distinct())
     last_delete = (log.where(F.col("action") == "delete").groupBy("user_id")
                    .agg(F.max("seq").alias("_del")))
     after = (log.join(last_delete, "user_id", "left")

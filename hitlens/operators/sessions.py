@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 CHUNK_MS = 3_600_000
 VISITOR = ["app_id", "ip", "user_agent"]
 
@@ -26,16 +28,20 @@ def sessions(stored: DataFrame, gap_minutes: int = 30) -> DataFrame:
     base = (stored.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
             .select("app_id", "ip", F.coalesce("user_agent", F.lit("")).alias("user_agent"), "ts", "page",
                     ms.alias("ms"), ((ms - F.pmod(ms, F.lit(CHUNK_MS))) / CHUNK_MS).cast("long").alias("chunk")))
+    # Written once: the three passes below read it instead of re-running the scan and
+    # the dedup shuffle behind ``stored``.
+    base = checkpointed(base)
     chunk_key = VISITOR + ["chunk"]
     over_chunks = Window.partitionBy(*VISITOR).orderBy("chunk")
 
     last_in_chunk = (base.groupBy(*chunk_key).agg(F.max("ms").alias("_last"))
                      .select(*chunk_key, F.lag("_last").over(over_chunks).alias("_prev_chunk_last")))
     in_chunk = Window.partitionBy(*chunk_key).orderBy("ms")
-    flagged = (base.join(last_in_chunk, chunk_key)
-               .withColumn("_prev", F.coalesce(F.lag("ms").over(in_chunk), F.col("_prev_chunk_last")))
-               .withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("ms") - F.col("_prev") > gap_ms),
-                                            F.col("ms"))))
+    flagged = checkpointed(
+        base.join(last_in_chunk, chunk_key)
+        .withColumn("_prev", F.coalesce(F.lag("ms").over(in_chunk), F.col("_prev_chunk_last")))
+        .withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("ms") - F.col("_prev") > gap_ms),
+                                     F.col("ms"))))
     carry = (flagged.groupBy(*chunk_key).agg(F.max("_start").alias("_chunk_start"))
              .select(*chunk_key, F.max("_chunk_start").over(
                  over_chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))

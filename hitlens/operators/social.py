@@ -61,15 +61,21 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
             .where(F.col("f") & ~F.col("g")).select("user_a", "user_b"))
 
 
+def _endpoints(edges: DataFrame) -> DataFrame:
+    """Each edge as two rows: (src, '->', dst) and (dst, '<-', src)."""
+    return edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("user_id"), F.lit("->").alias("relation"), F.col("dst").alias("other_id")),
+        F.struct(F.col("dst").alias("user_id"), F.lit("<-").alias("relation"), F.col("src").alias("other_id")),
+    )).alias("e")).select("e.*")
+
+
 def list_relations(users: DataFrame, follows: DataFrame) -> DataFrame:
-    """For each known user: ``->`` rows for whom they follow, ``<-`` rows for followers."""
-    edges = distinct_edges(follows)
-    ids = users.select("user_id")
-    out = (edges.join(ids, edges.src == ids.user_id, "left_semi")
-           .select(F.col("src").alias("user_id"), F.lit("->").alias("relation"), F.col("dst").alias("other_id")))
-    inc = (edges.join(ids, edges.dst == ids.user_id, "left_semi")
-           .select(F.col("dst").alias("user_id"), F.lit("<-").alias("relation"), F.col("src").alias("other_id")))
-    return out.unionByName(inc)
+    """For each known user: ``->`` rows for whom they follow, ``<-`` rows for followers.
+
+    One scan of the edges: each edge is unpivoted into its two endpoint rows, which meet
+    the users in a single semi-join.
+    """
+    return _endpoints(distinct_edges(follows)).join(users.select("user_id"), "user_id", "left_semi")
 
 
 LOOKUP_SALTS = 64
@@ -171,13 +177,13 @@ def daily_post_volume(posts: DataFrame) -> DataFrame:
 
 def profile_summary(users: DataFrame, posts: DataFrame, follows: DataFrame, time_spent: DataFrame) -> DataFrame:
     """One row per account: posts, distinct followers and followings, time spent."""
-    edges = distinct_edges(follows)
+    degrees = (_endpoints(distinct_edges(follows)).groupBy("user_id")
+               .agg(F.count_if(F.col("relation") == "<-").alias("followers"),
+                    F.count_if(F.col("relation") == "->").alias("following")))
     n_posts = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("posts"))
-    followers = edges.groupBy(F.col("dst").alias("user_id")).agg(F.count(F.lit(1)).alias("followers"))
-    following = edges.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("following"))
     spent = time_spent.select("user_id", F.col("total").alias("time_spent"))
     out = users.select("user_id", "name")
-    for part in (n_posts, followers, following, spent):
+    for part in (n_posts, degrees, spent):
         out = out.join(part, "user_id", "left")
     zero = F.lit(0)
     return out.select("user_id", "name",
