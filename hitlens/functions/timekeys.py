@@ -22,6 +22,13 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(_floor_div(epoch_ms(ts), DAY_MS).cast("int"))
 
 
+def local_day(ts: Column, tz: str = "UTC") -> Column:
+    """The calendar date of a timestamp in zone ``tz`` (UTC by default)."""
+    if tz == "UTC":
+        return utc_day(ts)
+    return utc_day(F.from_utc_timestamp(ts, tz))
+
+
 def bucket(ts: Column) -> Column:
     """floor(epoch ms / 600000)."""
     return _floor_div(epoch_ms(ts), BUCKET_MS)

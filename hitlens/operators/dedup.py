@@ -49,10 +49,11 @@ def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("day", timekeys.utc_day(F.col(ts)))
 
 
-def with_time_keys(df: DataFrame) -> DataFrame:
-    """Add day, ten-minute bucket, offset within it, and the legacy day label."""
+def with_time_keys(df: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Add day (in zone ``tz``), ten-minute bucket, offset within it, and the legacy
+    day label."""
     ts = F.col("ts")
-    day = timekeys.utc_day(ts)
+    day = timekeys.local_day(ts, tz)
     return df.select("*", day.alias("day"), timekeys.bucket(ts).alias("bucket"),
                      timekeys.offset_ms(ts).alias("offset_ms"),
                      timekeys.legacy_day(day).alias("legacy_day"))

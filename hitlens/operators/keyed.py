@@ -68,26 +68,26 @@ def _surviving_versions(events: DataFrame) -> DataFrame:
             .agg(F.max_by("value", F.when(survives, F.col("seq"))).alias("value")))
 
 
-def _put_versions(puts: DataFrame) -> DataFrame:
-    stacked = puts.select("user_id", "seq", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in VALUE_FIELDS])).alias("v"))
-    return (stacked.where(F.col("v.value").isNotNull())
-            .select("user_id", F.col("v.field").alias("field"), "seq", F.lit(1).alias("kind"),
-                    F.col("v.value").alias("value")))
-
-
-def _retractions(retracts: DataFrame) -> DataFrame:
-    return (retracts.where(F.col("field").isin(VALUE_FIELDS))
-            .select("user_id", "field", "seq", F.lit(-1).alias("kind"), F.lit(None).cast("string").alias("value")))
+def _events(log: DataFrame) -> DataFrame:
+    """Version events of a change log in one pass: every non-null column of a put is a
+    new version (+1); a retraction of a value field removes one (-1); other rows give
+    nothing."""
+    action = F.col("action")
+    entries = [F.when((action == "put") & F.col(f).isNotNull(),
+                      F.struct(F.lit(f).alias("field"), F.lit(1).alias("kind"), F.col(f).alias("value")))
+               for f in VALUE_FIELDS]
+    entries.append(F.when((action == "retract") & F.col("field").isin(VALUE_FIELDS),
+                          F.struct(F.col("field").alias("field"), F.lit(-1).alias("kind"),
+                                   F.lit(None).cast("string").alias("value"))))
+    return (log.select("user_id", "seq", F.explode(F.array(*entries)).alias("e"))
+            .where(F.col("e").isNotNull())
+            .select("user_id", "e.field", "seq", "e.kind", "e.value"))
 
 
 def resolve_retractions(changes: DataFrame) -> DataFrame:
     """(user_id, field, value) after retractions expose older put values; deletes are
     ignored.  One row per user and field with a put version or a retraction."""
-    log = changes.distinct()
-    events = (_put_versions(log.where(F.col("action") == "put"))
-              .unionByName(_retractions(log.where(F.col("action") == "retract"))))
-    return _surviving_versions(events)
+    return _surviving_versions(_events(changes.distinct()))
 
 
 def replay(users: DataFrame, changes: DataFrame) -> DataFrame:
@@ -111,12 +111,14 @@ def replay(users: DataFrame, changes: DataFrame) -> DataFrame:
     state = state.select("user_id", kept_row.alias("_kept"), "_put")
 
     initial = (users.join(state.where("_kept").select("user_id"), "user_id", "left_semi")
-               .withColumn("seq", F.lit(_OLDEST).cast("long")))
-    retracts = (after.where(F.col("action") == "retract").join(state, "user_id")
-                .where(F.col("_kept") | (F.col("_put").isNotNull() & (F.col("_put") < F.col("seq")))))
-    events = (_put_versions(initial.select("user_id", "seq", *VALUE_FIELDS))
-              .unionByName(_put_versions(after.where(F.col("action") == "put").select("user_id", "seq", *VALUE_FIELDS)))
-              .unionByName(_retractions(retracts)))
+               .select("user_id", F.lit(_OLDEST).cast("long").alias("seq"), F.lit("put").alias("action"),
+                       F.lit(None).cast("string").alias("field"), *VALUE_FIELDS))
+    # Retractions count only while the user exists; puts always count.
+    effective = (after.join(state, "user_id")
+                 .where((F.col("action") != "retract") | F.col("_kept")
+                        | (F.col("_put").isNotNull() & (F.col("_put") < F.col("seq"))))
+                 .select("user_id", "seq", "action", "field", *VALUE_FIELDS))
+    events = _events(initial.unionByName(effective))
     values = (_surviving_versions(events).groupBy("user_id")
               .pivot("field", VALUE_FIELDS).agg(F.first("value")))
     existing = state.where(F.col("_kept") | F.col("_put").isNotNull()).select("user_id", "_kept")
@@ -125,3 +127,15 @@ def replay(users: DataFrame, changes: DataFrame) -> DataFrame:
     return out.select("user_id", *[F.col(f) for f in VALUE_FIELDS],
                       F.when(F.col("_kept"), F.col("post_count")).alias("post_count"),
                       F.when(F.col("_kept"), F.col("tagged")).alias("tagged"))
+
+
+def apply_increments(base: DataFrame, deltas: DataFrame, key: str, counter: str) -> DataFrame:
+    """Add per-key increments to a counter column: every ``deltas`` row is +1 for its
+    key (a ``delta`` column, when present, gives the amount).  An absent counter reads
+    as 0; keys only in ``deltas`` become new rows with the other columns null."""
+    amount = F.col("delta") if "delta" in deltas.columns else F.lit(1)
+    summed = deltas.groupBy(key).agg(F.sum(amount).alias("_inc"))
+    joined = base.join(summed, key, "full")
+    return joined.select(*[
+        (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col("_inc"), F.lit(0))).cast("long").alias(c)
+        if c == counter else F.col(c) for c in base.columns])

@@ -246,3 +246,8 @@ def split_clicks(stored: DataFrame) -> DataFrame:
     """Every record that is not exactly ``pageStream`` is a click (null type included)."""
     return (stored.where(~F.coalesce(F.col("data_type") == PAGE_STREAM, F.lit(False)))
             .select("app_id", "ip", "page", "ts", "click_div"))
+
+
+def split_hits(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(page_views, clicks): every record that is not exactly ``pageStream`` is a click."""
+    return split_page_views(stored), split_clicks(stored)

@@ -1,0 +1,15 @@
+"""Plain text logs in and ``key<TAB>value`` text out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..operators.logs import write_tsv
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as a ``value`` column."""
+    return spark.read.text(path)
+
+
+__all__ = ["read_log", "write_tsv"]

@@ -223,3 +223,27 @@ def test_split_page_views_and_clicks_partition_hits(spark):
                          (5, "s", _ts(5), None, "/", None)])
     assert reports.split_page_views(hits).count() == 1
     assert reports.split_clicks(hits).count() == 4
+
+
+def test_collector_files_round_trip(spark, tmp_path):
+    from hitlens.sources import xml as x
+    hits = _hits(spark, [(1, "007", _ts(5), "1.2.3.4", "/a&b <c>", "pageStream", None, "h\tx", "UA é", "r")])
+    x.write_hits_xml(hits, str(tmp_path / "out"))
+    back, rejects = x.read_collector_files(spark, str(tmp_path / "out"))
+    assert rejects.count() == 0
+    row = back.first()
+    assert (row.app_id, row.ts, row.page, row.click_div, row.header, row.user_agent) == \
+        ("007", _ts(5), "/a&b <c>", "", "h\tx", "UA é")
+
+
+def test_generic_increments(spark):
+    base = spark.createDataFrame([("a", None, "x"), ("b", 5, "y")], "k string, cnt long, other string")
+    deltas = spark.createDataFrame([("a",), ("a",), ("c",)], "k string")
+    got = sorted(tuple(r) for r in keyed.apply_increments(base, deltas, "k", "cnt").collect())
+    assert got == [("a", 2, "x"), ("b", 5, "y"), ("c", 1, None)]
+
+
+def test_day_in_another_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 20, 0),)], "ts timestamp")
+    got = df.select(timekeys.local_day(F.col("ts"), "Asia/Kathmandu"), timekeys.local_day(F.col("ts"))).first()
+    assert tuple(got) == (dt.date(2025, 1, 2), dt.date(2025, 1, 1))
