@@ -19,38 +19,44 @@ def nodes_of(follows: DataFrame) -> DataFrame:
             .unionByName(follows.select(F.col("dst").alias("id"))).distinct())
 
 
-def influence(follows: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_iter: int = 200) -> DataFrame:
+def influence(follows: DataFrame, damping: float = 0.85, rel_tol: float = 1e-4,
+              max_iter: int = 500) -> DataFrame:
     """Damped random-surfer score (PageRank) of every id in ``follows``.
 
     Edges are the distinct pairs without self-edges.  Mass of accounts that follow no
-    one is spread evenly over all nodes.  Iterates until the total absolute change is
-    below ``tol``.  Returns (user_id, influence); scores sum to 1.
+    one is spread evenly over all nodes.  Returns (user_id, influence); scores sum to 1.
+
+    Stopping rule: the update is a contraction with factor ``damping``, so after a step
+    that changed the scores by δ (L1) every score is within δ·d/(1−d) of the solution.
+    Every score is at least (1−d)/N, so stopping once δ ≤ rel_tol·(1−d)²/(d·N) keeps
+    every score within ``rel_tol`` of its exact value, relative to itself.
     """
     edges = follows.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     nodes = checkpointed(nodes_of(follows))
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("influence"))
+    tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     # Edge weights 1/out(src) never change: fix them once, partitioned by src.
     weighted = checkpointed(edges.join(out_deg, "src")
                             .select("src", "dst", (1.0 / F.col("out")).alias("w")).repartition("src"))
-    with_out = checkpointed(nodes.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
-                            .select("id", F.col("out").isNull().alias("dangling")))
-    rank = checkpointed(with_out.select("id", "dangling", F.lit(1.0 / n).alias("r")))
+    rank = checkpointed(nodes.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
+                        .select("id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / n).alias("r")))
+    dangling_mass = rank.where("dangling").agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        dangling_mass = rank.where("dangling").agg(F.sum("r")).first()[0] or 0.0
         contrib = (weighted.join(rank.select(F.col("id").alias("src"), "r"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
-        new = (rank.select("id", "dangling", F.col("r").alias("old")).join(contrib, "id", "left")
-               .select("id", "dangling", "old",
-                       (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("r")))
-        new = checkpointed(new)
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
+        new = checkpointed(
+            rank.select("id", "dangling", F.col("r").alias("old")).join(contrib, "id", "left")
+            .select("id", "dangling", "old",
+                    (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("r")))
+        stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("r"))).alias("dangling")).first()
         rank = new.drop("old")
-        if delta is not None and delta < tol:
+        dangling_mass = stats.dangling or 0.0
+        if stats.delta is not None and stats.delta <= tol:
             break
     return rank.select(F.col("id").alias("user_id"), F.col("r").alias("influence"))
 
