@@ -53,19 +53,40 @@ def upsert(base: DataFrame, puts: DataFrame, key: str, columns: Sequence[str], o
     return joined.select(*out)
 
 
-def _surviving_versions(events: DataFrame) -> DataFrame:
+SEQ_CHUNK = 1 << 20
+
+
+def _surviving_versions(events: DataFrame, chunk_width: int = SEQ_CHUNK) -> DataFrame:
     """Resolve version stacks.  ``events`` holds (user_id, field, seq, kind, value) with
     kind +1 for a new version and -1 for a retraction that removes the newest version
-    still present below it.  A version survives unless some later prefix of the
-    +1/-1 sequence dips below the balance it left.  Returns per (user_id, field) the
-    value of the newest surviving version, or null."""
-    w = Window.partitionBy("user_id", "field").orderBy("seq")
-    balance = F.sum("kind").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    later_min = F.min("_bal").over(w.rowsBetween(1, Window.unboundedFollowing))
-    scored = events.withColumn("_bal", balance).withColumn("_later", later_min)
-    survives = (F.col("kind") == 1) & (F.col("_later").isNull() | (F.col("_later") >= F.col("_bal")))
-    return (scored.groupBy("user_id", "field")
-            .agg(F.max_by("value", F.when(survives, F.col("seq"))).alias("value")))
+    still present below it.  With B the running sum of kinds in seq order, a version
+    survives unless B later drops below the value it had right after that version.
+    Returns per (user_id, field) the value of the newest surviving version, or null.
+
+    Windows run inside chunks of ``chunk_width`` consecutive seq numbers, so one user
+    with a huge change log is spread over many tasks; a per-chunk table (one row per
+    user, field and chunk) carries the running sum into each chunk and the minimum of
+    B over all later chunks back.
+    """
+    group = ["user_id", "field"]
+    seq = F.col("seq")
+    chunked = events.withColumn("_chunk", F.floor(seq / F.lit(chunk_width)).cast("long"))
+    keys = group + ["_chunk"]
+    in_chunk = Window.partitionBy(*keys).orderBy("seq")
+    local = (chunked.withColumn("_local", F.sum("kind").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_local_later", F.min("_local").over(in_chunk.rowsBetween(1, Window.unboundedFollowing))))
+    over_chunks = Window.partitionBy(*group).orderBy("_chunk")
+    chunks = (local.groupBy(*keys).agg(F.sum("kind").alias("_total"), F.min("_local").alias("_low"))
+              .withColumn("_carry", F.coalesce(F.sum("_total").over(
+                  over_chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("_after", F.min(F.col("_carry") + F.col("_low")).over(
+                  over_chunks.rowsBetween(1, Window.unboundedFollowing)))
+              .select(*keys, "_carry", "_after"))
+    scored = local.join(chunks, keys)
+    balance = F.col("_carry") + F.col("_local")
+    later = F.least(F.col("_carry") + F.col("_local_later"), F.col("_after"))
+    survives = (F.col("kind") == 1) & (later.isNull() | (later >= balance))
+    return scored.groupBy(*group).agg(F.max_by("value", F.when(survives, seq)).alias("value"))
 
 
 def _events(log: DataFrame) -> DataFrame:

@@ -251,3 +251,27 @@ def split_clicks(stored: DataFrame) -> DataFrame:
 def split_hits(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(page_views, clicks): every record that is not exactly ``pageStream`` is a click."""
     return split_page_views(stored), split_clicks(stored)
+
+
+def weekly_referrer_trends(stored: DataFrame) -> DataFrame:
+    """Hits per site, referring host and week (from Monday), with the previous week's
+    hits (0 if none) and the change.  The previous week is found by an equi-join on the
+    week shifted by seven days, so no window has to hold a host's whole history."""
+    weekly = (_daily(stored).groupBy("app_id", F.trunc("day", "week").alias("week"),
+                                     referrer.referrer_host(F.col("referrer")).alias("referrer_host"))
+              .agg(_n()))
+    before = weekly.select("app_id", F.date_add("week", 7).alias("week"), "referrer_host",
+                           F.col("n").alias("previous_n"))
+    return (weekly.join(before, ["app_id", "week", "referrer_host"], "left")
+            .select("app_id", "week", "referrer_host", "n",
+                    F.coalesce("previous_n", F.lit(0)).cast("long").alias("previous_n"),
+                    (F.col("n") - F.coalesce("previous_n", F.lit(0))).cast("long").alias("change")))
+
+
+def session_entry_pages(sessions: DataFrame) -> DataFrame:
+    """Per site, UTC day of the session start and entry page: sessions, their hits, and
+    bounces (sessions of a single hit)."""
+    from ..functions.timekeys import utc_day
+    return (sessions.groupBy("app_id", utc_day(F.col("session_start")).alias("day"), "entry_page")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("hits").cast("long").alias("hits"),
+                 F.count_if(F.col("hits") == 1).alias("bounces")))

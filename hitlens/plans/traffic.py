@@ -233,3 +233,12 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hit_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..operators.quality import hit_quality
     return hit_quality(read_table(spark, tables_dir, "hits"))
+
+
+def weekly_referrer_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekly_referrer_trends(_stored(spark, tables_dir))
+
+
+def session_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.sessions import sessions
+    return reports.session_entry_pages(sessions(stored_hits(read_table(spark, tables_dir, "hits"))))

@@ -209,3 +209,28 @@ SCAN_HITS_SQL = f"""WITH {STORED_HITS_CTE}
 SELECT seq, app_id, ts, ip, page, data_type, click_div, header, user_agent, referrer FROM stored
 WHERE (app_id = '0827305519' OR app_id = (SELECT min(app_id) FROM hits WHERE app_id <> '0827305519'))
   AND day BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"""
+
+WEEKLY_REFERRER_TRENDS_SQL = f"""WITH {STORED_HITS_CTE},
+w AS (SELECT app_id, CAST(date_trunc('week', day) AS DATE) AS week, {HOST_CASE} AS referrer_host, count(*) AS n
+      FROM stored GROUP BY ALL)
+SELECT w.app_id, w.week, w.referrer_host, w.n, coalesce(p.n, 0) AS previous_n, w.n - coalesce(p.n, 0) AS change
+FROM w LEFT JOIN w p ON p.app_id = w.app_id AND p.referrer_host = w.referrer_host AND p.week + 7 = w.week"""
+
+SESSIONS_CTE = f"""{STORED_HITS_CTE},
+v AS (SELECT app_id, ip, coalesce(user_agent, '') AS user_agent, ts, page FROM stored WHERE ip <> ''),
+f AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_ms(ts) - epoch_ms(lag(ts) OVER w) > 1800000
+                     THEN 1 ELSE 0 END AS st
+      FROM v WINDOW w AS (PARTITION BY app_id, ip, user_agent ORDER BY ts)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY app_id, ip, user_agent ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+      FROM f),
+sessions AS (SELECT app_id, ip, user_agent, min(ts) AS session_start, max(ts) AS session_end, count(*) AS hits,
+                    arg_min(page, ts) AS entry_page, arg_max(page, ts) AS exit_page
+             FROM g GROUP BY app_id, ip, user_agent, sid)"""
+
+VISITOR_SESSIONS_SQL = f"""WITH {SESSIONS_CTE}
+SELECT app_id, ip, user_agent, session_start, session_end, hits, entry_page, exit_page FROM sessions"""
+
+SESSION_ENTRY_PAGES_SQL = f"""WITH {SESSIONS_CTE}
+SELECT app_id, (DATE '1970-01-01' + CAST(floor(epoch_ms(session_start) / 86400000.0) AS INTEGER)) AS day,
+       entry_page, count(*) AS sessions, sum(hits)::BIGINT AS hits, count(*) FILTER (WHERE hits = 1) AS bounces
+FROM sessions GROUP BY ALL"""

@@ -71,3 +71,15 @@ def test_retraction_examples(spark):
             (6, "cy", "retract", "email", None, None, None), (7, "cy", "put", None, None, "e", None)]
     got = sorted(tuple(r) for r in resolve_retractions(spark.createDataFrame(rows, cols)).collect())
     assert got == [("ann", "name", "a"), ("bob", "name", None), ("cy", "email", "e")]
+
+
+def test_retractions_across_many_seq_chunks(spark, tables_dirs):
+    """Tiny chunks force every user's log across many chunks; the answer must not change."""
+    from hitlens.operators import keyed
+    from hitlens.sources.tables import read_table
+    for tables_dir in tables_dirs:
+        log = read_table(spark, tables_dir, "user_updates")
+        events = keyed._events(log.distinct())
+        for width in (1, 3, 50):
+            got = sorted(tuple(r) for r in keyed._surviving_versions(events, width).collect())
+            assert got == replay_retractions(_log(spark, tables_dir)), width

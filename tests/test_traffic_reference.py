@@ -35,6 +35,9 @@ CASES = [
     (traffic.new_vs_returning_visitors, sql.NEW_VS_RETURNING_VISITORS_SQL),
     (traffic.load_hits, sql.LOAD_HITS_SQL),
     (traffic.scan_hits, sql.SCAN_HITS_SQL),
+    (traffic.visitor_sessions, sql.VISITOR_SESSIONS_SQL),
+    (traffic.weekly_referrer_trends, sql.WEEKLY_REFERRER_TRENDS_SQL),
+    (traffic.session_entry_pages, sql.SESSION_ENTRY_PAGES_SQL),
 ]
 
 
