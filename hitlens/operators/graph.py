@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
+from .sizing import heavy_keys, skew_join
 
 
 def nodes_of(follows: DataFrame) -> DataFrame:
@@ -41,12 +42,13 @@ def influence(follows: DataFrame, damping: float = 0.85, rel_tol: float = 1e-4,
     # Edge weights 1/out(src) never change: fix them once, partitioned by src.
     weighted = checkpointed(edges.join(out_deg, "src")
                             .select("src", "dst", (1.0 / F.col("out")).alias("w")).repartition("src"))
+    hubs = checkpointed(heavy_keys(weighted, "src"))
     rank = checkpointed(nodes.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
                         .select("id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / n).alias("r")))
     dangling_mass = rank.where("dangling").agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        contrib = (weighted.join(rank.select(F.col("id").alias("src"), "r"), "src")
+        contrib = (skew_join(weighted, rank.select(F.col("id").alias("src"), "r"), "src", hubs)
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
         new = checkpointed(
             rank.select("id", "dangling", F.col("r").alias("old")).join(contrib, "id", "left")
@@ -72,10 +74,11 @@ def components(follows: DataFrame, max_iter: int = 100) -> DataFrame:
     und = (follows.select(F.col("src").alias("u"), F.col("dst").alias("v"))
            .unionByName(follows.select(F.col("dst").alias("u"), F.col("src").alias("v")))
            .where(F.col("u") != F.col("v")).distinct())
-    und = checkpointed(und.repartition("u"))
+    und = checkpointed(und.repartition("v"))
+    hubs = checkpointed(heavy_keys(und, "v"))
     labels = checkpointed(nodes_of(follows).select(F.col("id"), F.col("id").alias("label")))
     for _ in range(max_iter):
-        via = (und.join(labels.select(F.col("id").alias("v"), "label"), "v")
+        via = (skew_join(und, labels.select(F.col("id").alias("v"), "label"), "v", hubs)
                .groupBy(F.col("u").alias("id")).agg(F.min("label").alias("nl")))
         step = (labels.join(via, "id", "left")
                 .select("id", "label", F.least("label", F.coalesce("nl", "label")).alias("nl")))

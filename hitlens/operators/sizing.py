@@ -13,3 +13,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged
     (the planner then shuffles both sides, and adaptive execution may still switch)."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def heavy_keys(df: DataFrame, key: str, max_keys: int = 1000) -> DataFrame:
+    """Keys holding more than 1/``max_keys`` of the rows of ``df``.  By counting there
+    can be at most ``max_keys`` of them, so the result is always safe to broadcast."""
+    total = df.count()
+    threshold = max(total // max_keys, 1)
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > threshold).select(key))
+
+
+def skew_join(big: DataFrame, lookup: DataFrame, key: str, heavy: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``lookup`` (one row per key) on ``key`` without a hot partition.
+
+    Rows of the ``heavy`` keys meet a broadcast of just those keys' lookup rows (at most
+    as many rows as there are heavy keys); all other rows take the ordinary shuffle join.
+    """
+    marks = F.broadcast(heavy.select(key).withColumn("_heavy", F.lit(True)))
+    tagged = big.join(marks, key, "left")
+    hot = tagged.where(F.col("_heavy")).drop("_heavy")
+    cold = tagged.where(F.col("_heavy").isNull()).drop("_heavy")
+    hot_lookup = F.broadcast(lookup.join(F.broadcast(heavy.select(key)), key, "left_semi"))
+    return hot.join(hot_lookup, key, how).unionByName(cold.join(lookup, key, how))

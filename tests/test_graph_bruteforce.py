@@ -39,3 +39,20 @@ def test_mutual_pairs_are_symmetric_examples(spark):
     users = spark.createDataFrame([("a",), ("b",)], "user_id string")
     assert sorted(tuple(r) for r in mutual_follows(follows).collect()) == [("a", "b")]
     assert sorted(tuple(r) for r in follower_counts(users, follows).collect()) == [("a", 1), ("b", 3)]
+
+
+def test_skew_join_equals_plain_join(spark):
+    from hitlens.operators.sizing import heavy_keys, skew_join
+    from pyspark.sql import functions as F
+    # A hub key holding most rows, plus a long tail; made up for the test.
+    big = spark.range(0, 20000).select(F.when(F.col("id") % 3 > 0, F.lit("hub")).otherwise(
+        F.concat(F.lit("k"), (F.col("id") % 500).cast("string"))).alias("k"), F.col("id"))
+    lookup = spark.range(0, 400).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("k"),
+                                        F.col("id").alias("v")).unionByName(
+        spark.createDataFrame([("hub", -1)], "k string, v long"))
+    heavy = heavy_keys(big, "k", max_keys=100)
+    assert [r.k for r in heavy.collect()] == ["hub"]
+    for how in ("inner", "left"):
+        got = sorted(tuple(r) for r in skew_join(big, lookup, "k", heavy, how).collect())
+        want = sorted(tuple(r) for r in big.join(lookup, "k", how).collect())
+        assert got == want
