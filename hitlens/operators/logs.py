@@ -24,7 +24,7 @@ def parse_activity(lines: DataFrame, keep_date: bool = False) -> DataFrame:
     """(user_id, duration) per usable line; token 7 loses its last character whatever
     it is (no unit conversion) and must then be a 64-bit base-10 integer."""
     t = tokens(F.col("value"))
-    digits = F.expr(f"substring(_raw, 1, length(_raw) - 1)")
+    digits = F.expr("substring(_raw, 1, length(_raw) - 1)")
     parsed = (lines.select(t.alias("_t")).where(F.size("_t") >= MIN_TOKENS)
               .select(F.get(F.col("_t"), USER_TOKEN).alias("user_id"), F.get(F.col("_t"), DURATION_TOKEN).alias("_raw"),
                       *([F.get(F.col("_t"), i).alias(f"_d{i}") for i in range(3)] if keep_date else []))

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import agents, referrer
 from ..operators import geo, reports
 from ..operators.dedup import stored_hits, with_day, with_time_keys
 from ..session import run_dir
@@ -96,16 +97,11 @@ def period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_time_browser_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    browser_rows = store.read_report(
-        spark, _browser_report_path(spark, tables_dir), "browser")
-    return (reports.all_time_totals(browser_rows, "browser")
-            .select("app_id", F.col("dim_value").alias("browser"), "n"))
-
-
-def _browser_report_path(spark: SparkSession, tables_dir: str) -> str:
+    """Store the daily browser counts, then add them up from the stored report."""
     path = f"{run_dir(spark, 'all_time_browser_totals')}/daily_report"
     store.write_report(_as_metric(reports.browser_hits(_stored(spark, tables_dir)), "browser", "browser"), path)
-    return path
+    daily = store.read_report(spark, path, "browser")
+    return reports.all_time_totals(daily, "browser").select("app_id", F.col("dim_value").alias("browser"), "n")
 
 
 def daily_referrer_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,14 +149,12 @@ def hits_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hits_user_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..functions import agents
     ua = F.col("user_agent")
     return read_table(spark, tables_dir, "hits").select(
         "seq", "user_agent", agents.browser(ua).alias("browser"), agents.operating_system(ua).alias("os"))
 
 
 def hits_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..functions import referrer
     host = referrer.referrer_host(F.col("referrer"))
     return (read_table(spark, tables_dir, "hits").select("seq", "referrer", host.alias("referrer_host"))
             .withColumn("social_network", referrer.social_network(F.col("referrer_host"))))

@@ -17,9 +17,6 @@ def _schema(*cols) -> T.StructType:
     return T.StructType([T.StructField(name, typ) for name, typ in cols])
 
 
-HIT_COLUMNS = ["app_id", "ts", "ip", "page", "data_type", "click_div", "header",
-               "user_agent", "referrer"]
-
 SCHEMAS = {
     "hits": _schema(("seq", L), ("app_id", S), ("ts", TS), ("ip", S), ("page", S),
                     ("data_type", S), ("click_div", S), ("header", S), ("user_agent", S),
