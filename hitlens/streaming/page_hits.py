@@ -1,11 +1,19 @@
 """Keep the daily page report current from the hit stream.
 
-State is a lake table of the winning hit per (app_id, ts), partitioned by day.  Each
-micro-batch merges its hits into the winners of the days it touches (highest seq
-wins, however late or repeated a row is), stages the merged days, replaces those
-day partitions, and recounts the report for exactly those days.  Every step is a
-pure function of the stored tables and the batch, so a batch replayed after a stop
-leaves the same tables.
+State is a lake table of the winning hit per (app_id, ts) — highest seq, however late
+or repeated a row is — partitioned by day and a hash part of the key.  A micro-batch
+touches only the keys it carries:
+
+1. the batch's hits are staged, with their key's old winner from the touched parts;
+2. each touched key gives -1 for its old winner's page and +1 for its new winner's
+   page; the sums are added to the report rows of the touched days, which are
+   rewritten stamped with the batch id;
+3. the winners of the touched (day, part) slices are rewritten.
+
+A batch replayed after a stop skips report days already stamped with its id (their
+deltas were applied) and recomputes the rest from winners not yet replaced, and the
+winner merge is idempotent, so nothing is lost or counted twice.  No step reads more
+than the touched slices of winners and the touched days of the report.
 """
 
 from __future__ import annotations
@@ -20,36 +28,68 @@ from ..operators.dedup import latest_per_key, with_day
 from ..sources import store
 from .sources import ensure_table
 
+# Hash parts per day of the winners table.  A late row rewrites one part of its day;
+# raise it for large days, and keep it fixed for the life of a state folder.
+DEFAULT_PARTS = 8
 WINNER_SCHEMA = T.StructType([T.StructField("app_id", T.StringType()), T.StructField("ts", T.TimestampType()),
                               T.StructField("seq", T.LongType()), T.StructField("page", T.StringType()),
-                              T.StructField("day", T.DateType())])
+                              T.StructField("day", T.DateType()), T.StructField("part", T.IntegerType())])
 PAGE_REPORT_SCHEMA = T.StructType([T.StructField("app_id", T.StringType()), T.StructField("page", T.StringType()),
-                                   T.StructField("n", T.LongType()), T.StructField("day", T.DateType())])
+                                   T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType()),
+                                   T.StructField("day", T.DateType())])
+WINNER_COLUMNS = WINNER_SCHEMA.fieldNames()
+
+
+def _part(parts: int) -> F.Column:
+    return F.pmod(F.xxhash64("app_id", "ts"), F.lit(parts)).cast("int")
 
 
-def merge_batch(batch: DataFrame, batch_id: int, winners_path: str, report_path: str, staging_root: str) -> None:
+def merge_batch(batch: DataFrame, batch_id: int, winners_path: str, report_path: str, staging_root: str,
+                parts: int = DEFAULT_PARTS) -> None:
     spark = batch.sparkSession
-    arrived = with_day(latest_per_key(batch.select("app_id", "ts", "seq", "page"), ["app_id", "ts"], ["seq"]))
-    touched = arrived.select("day").distinct()
-    current = spark.read.schema(WINNER_SCHEMA).parquet(winners_path).join(touched, "day", "left_semi")
-    merged = latest_per_key(current.select(*WINNER_SCHEMA.fieldNames())
-                            .unionByName(arrived.select(*WINNER_SCHEMA.fieldNames())), ["app_id", "ts"], ["seq"])
     staging = f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(staging)
-    staged = spark.read.schema(WINNER_SCHEMA).parquet(staging)
-    store.write_partitioned(staged, winners_path, ["day"], ["app_id", "ts"])
-    counts = staged.groupBy("app_id", "day", "page").agg(F.count(F.lit(1)).alias("n"))
-    store.write_partitioned(counts.select("app_id", "page", "n", "day"), report_path, ["day"], ["app_id", "page"])
+    arrived = (with_day(latest_per_key(batch.select("app_id", "ts", "seq", "page"), ["app_id", "ts"], ["seq"]))
+               .withColumn("part", _part(parts)).select(*WINNER_COLUMNS))
+    arrived.write.parquet(f"{staging}/arrived")
+    arrived = spark.read.schema(WINNER_SCHEMA).parquet(f"{staging}/arrived")
+
+    slices = arrived.select("day", "part").distinct()
+    current = spark.read.schema(WINNER_SCHEMA).parquet(winners_path).join(slices, ["day", "part"], "left_semi")
+    old = current.join(arrived.select("app_id", "ts"), ["app_id", "ts"], "left_semi")
+    new = latest_per_key(old.unionByName(arrived), ["app_id", "ts"], ["seq"])
+    delta = (new.select("app_id", "day", "page", F.lit(1).alias("d"))
+             .unionByName(old.select("app_id", "day", "page", F.lit(-1).alias("d")))
+             .groupBy("app_id", "day", "page").agg(F.sum("d").alias("n")))
+
+    days = arrived.select("day").distinct()
+    report = spark.read.schema(PAGE_REPORT_SCHEMA).parquet(report_path).join(days, "day", "left_semi")
+    done = report.where(F.col("batch_id") == batch_id).select("day").distinct()
+    pending = days.join(done, "day", "left_anti")
+    updated = (report.join(pending, "day", "left_semi").select("app_id", "day", "page", "n")
+               .unionByName(delta.join(pending, "day", "left_semi"))
+               .groupBy("app_id", "day", "page").agg(F.sum("n").alias("n"))
+               .where(F.col("n") > 0)
+               .select("app_id", "page", F.col("n").cast("long").alias("n"),
+                       F.lit(batch_id).cast("long").alias("batch_id"), "day"))
+    updated.write.parquet(f"{staging}/report")
+    store.write_partitioned(spark.read.schema(PAGE_REPORT_SCHEMA).parquet(f"{staging}/report"),
+                            report_path, ["day"], ["app_id", "page"])
+
+    kept = current.join(arrived.select("app_id", "ts"), ["app_id", "ts"], "left_anti")
+    kept.unionByName(new.select(*WINNER_COLUMNS)).write.parquet(f"{staging}/winners")
+    store.write_partitioned(spark.read.schema(WINNER_SCHEMA).parquet(f"{staging}/winners"),
+                            winners_path, ["day", "part"], ["app_id", "ts"])
 
 
-def maintain_page_report(hits: DataFrame, state_root: str, checkpoint: str, trigger: dict | None = None):
+def maintain_page_report(hits: DataFrame, state_root: str, checkpoint: str, trigger: dict | None = None,
+                         parts: int = DEFAULT_PARTS):
     """Start the stream over ``hits`` rows; tables live under ``state_root``."""
     spark = hits.sparkSession
     winners, report = f"{state_root}/winners", f"{state_root}/page_report"
-    ensure_table(spark, winners, WINNER_SCHEMA, ["day"])
+    ensure_table(spark, winners, WINNER_SCHEMA, ["day", "part"])
     ensure_table(spark, report, PAGE_REPORT_SCHEMA, ["day"])
     writer = (hits.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: merge_batch(df, bid, winners, report, f"{state_root}/staging")))
+              .foreachBatch(lambda df, bid: merge_batch(df, bid, winners, report, f"{state_root}/staging", parts)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
