@@ -8,9 +8,10 @@ and return the stored rows.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import agents, referrer
@@ -20,6 +21,8 @@ from ..session import run_dir
 from ..sources import store
 from ..sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_day(stored_hits(read_table(spark, tables_dir, "hits")))
@@ -57,14 +60,16 @@ def daily_os_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_city_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits per site, day and city.  The number of hits without a city is reported
-    through an observed metric (``city_misses`` on the write's query execution)."""
+    """Hits per site, day and city, written as the ``city`` metric.  The number of hits
+    without a city is observed while the report is written and logged for the run."""
     located = reports.located_counts(_stored(spark, tables_dir), _blocks(spark, tables_dir))
-    located = located.observe("city_misses", F.coalesce(
+    misses = Observation("city_misses")
+    located = located.observe(misses, F.coalesce(
         F.sum(F.when(F.col("city_id").isNull(), F.col("n"))), F.lit(0)).alias("misses"))
     cities = (located.where(F.col("city_id").isNotNull())
               .groupBy("app_id", "day", "city_id").agg(F.sum("n").alias("n")))
     out = _stored_metric(spark, "daily_city_hits", cities, "city", "city_id")
+    log.info("daily_city_hits: %s hits without a city", misses.get.get("misses"))
     return out.select("app_id", "day", F.col("city_id").cast("int").alias("city_id"), "n")
 
 
