@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Words and phrases that mark a post as Shakespearean for training.
 STYLE_MARKERS = ["shakespeare", "hamlet", "to be or not", "thou", "thee", "thy", "doth", "hath",
                  "wherefore", "forsooth"]
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def marker_label(text) -> F.Column:

@@ -11,13 +11,13 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import agents, referrer
 from ..operators import geo, reports
 from ..operators.dedup import stored_hits, with_day, with_time_keys
-from ..session import run_dir
+from ..session import checkpointed, run_dir
 from ..sources import store
 from ..sources.tables import read_table
 
@@ -60,16 +60,15 @@ def daily_os_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_city_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits per site, day and city, written as the ``city`` metric.  The number of hits
-    without a city is observed while the report is written and logged for the run."""
-    located = reports.located_counts(_stored(spark, tables_dir), _blocks(spark, tables_dir))
-    misses = Observation("city_misses")
-    located = located.observe(misses, F.coalesce(
-        F.sum(F.when(F.col("city_id").isNull(), F.col("n"))), F.lit(0)).alias("misses"))
+    """Hits per site, day and city, written as the ``city`` metric.  Hits are counted per
+    IP prefix and placed once; that small table is checkpointed, feeds the report, and
+    gives the number of hits without a city, which is logged for the run."""
+    located = checkpointed(reports.located_counts(_stored(spark, tables_dir), _blocks(spark, tables_dir)))
     cities = (located.where(F.col("city_id").isNotNull())
               .groupBy("app_id", "day", "city_id").agg(F.sum("n").alias("n")))
     out = _stored_metric(spark, "daily_city_hits", cities, "city", "city_id")
-    log.info("daily_city_hits: %s hits without a city", misses.get.get("misses"))
+    misses = located.where(F.col("city_id").isNull()).agg(F.sum("n")).first()[0] or 0
+    log.info("daily_city_hits: %s hits without a city", misses)
     return out.select("app_id", "day", F.col("city_id").cast("int").alias("city_id"), "n")
 
 

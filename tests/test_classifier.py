@@ -24,3 +24,10 @@ def test_marker_label_whole_words(spark):
     df = spark.createDataFrame([("Saw HAMLET tonight",), ("thou art",), ("thousand",), ("to be or  not",), (None,)],
                                "text string")
     assert [r[0] for r in df.select(classify.marker_label(F.col("text"))).collect()] == [1.0, 1.0, 0.0, 1.0, 0.0]
+
+
+def test_classifier_runs_after_city_report_in_one_session(spark, tables_dirs):
+    """The city report must leave no session state that breaks later jobs."""
+    from hitlens.plans import social, traffic
+    assert traffic.daily_city_hits(spark, tables_dirs[0]).count() > 0
+    assert social.keyword_post_classifier(spark, tables_dirs[0]).count() > 0
