@@ -57,6 +57,9 @@ def test_ten_minute_stream_closes_windows_after_the_allowance(spark, tables_dirs
     for k, row in live.items():
         # Same hit count; the record type comes from the first copy to arrive.
         assert batch[k][2] == row[2] and 0 <= row[3] <= row[2]
+    epoch = dt.datetime(1970, 1, 1)
     for k in batch:
-        if k[1] + dt.timedelta(minutes=10) <= watermark:
+        # Closed windows are emitted; zero-time rows are never ahead of the watermark.
+        if k[1] > epoch and k[1] + dt.timedelta(minutes=10) <= watermark:
             assert k in live, k
+    assert not any(k[1] == epoch for k in live)
