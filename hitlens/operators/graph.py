@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpointed
+from ..session import Workspace, checkpointed
 from .sizing import heavy_keys, skew_join
 
 
@@ -60,36 +60,67 @@ def influence(follows: DataFrame, damping: float = 0.85, rel_tol: float = 1e-4,
         dangling_mass = stats.dangling or 0.0
         if stats.delta is not None and stats.delta <= tol:
             break
+    else:
+        raise RuntimeError(f"scores still moved by {stats.delta} after {max_iter} steps")
     return rank.select(F.col("id").alias("user_id"), F.col("r").alias("influence"))
 
 
-def components(follows: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Weakly connected components: (user_id, component, size), component being the
-    smallest id (binary order) reachable ignoring direction.
+def _spread(big: DataFrame, lookup: DataFrame, key: str, rows: int, how: str = "inner") -> DataFrame:
+    """``skew_join``, or a plain join where no key can be hot because ``rows`` is small."""
+    if rows <= 100_000:
+        return big.join(lookup, key, how)
+    return skew_join(big, lookup, key, heavy_keys(big, key), how)
+
 
-    Min-label propagation with pointer jumping: each step every node takes the least
-    label among itself and its neighbours, then the label of its label.  Stops when no
-    label changes.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Connected components of undirected ``edges`` (u, v): (id, label), label being the
+    smallest id reachable.  Self-edges keep their node; null ends are ignored.
+
+    Random contraction: each round every node picks the node that hashes lowest among
+    itself and its neighbours, and edges move to the picked nodes.  The graph shrinks by
+    a constant factor on average whatever its shape, so a chain of a million nodes takes
+    some twenty rounds; it ends when no edge is left, and then the picks are composed.
     """
-    und = (follows.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-           .unionByName(follows.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-           .where(F.col("u") != F.col("v")).distinct())
-    und = checkpointed(und.repartition("v"))
-    hubs = checkpointed(heavy_keys(und, "v"))
-    labels = checkpointed(nodes_of(follows).select(F.col("id"), F.col("id").alias("label")))
-    for _ in range(max_iter):
-        via = (skew_join(und, labels.select(F.col("id").alias("v"), "label"), "v", hubs)
-               .groupBy(F.col("u").alias("id")).agg(F.min("label").alias("nl")))
-        step = (labels.join(via, "id", "left")
-                .select("id", "label", F.least("label", F.coalesce("nl", "label")).alias("nl")))
-        jumped = (step.alias("s").join(step.select(F.col("id").alias("j"), F.col("nl").alias("jl")).alias("t"),
-                                      F.col("s.nl") == F.col("t.j"), "left")
-                  .select("id", "label", F.least("nl", F.coalesce("jl", "nl")).alias("nl")))
-        jumped = checkpointed(jumped)
-        changed = jumped.where(F.col("nl") != F.col("label")).limit(1).count()
-        labels = jumped.select("id", F.col("nl").alias("label"))
-        if changed == 0:
-            break
+    work = Workspace(edges.sparkSession, "components")
+    edges = edges.select("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull())
+    rest = work.keep(edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+                        .distinct())
+    nodes = rest.where(F.col("u") == F.col("v")).select(F.col("u").alias("id"))
+    rest = rest.where(F.col("u") != F.col("v"))
+    rounds, n_nodes = [], 0
+    while n_edges := rest.count():
+        order = F.xxhash64(F.lit(len(rounds)), F.col("u")), F.xxhash64(F.lit(len(rounds)), F.col("v"))
+        picks = work.keep(
+            rest.groupBy("u").agg(F.min(F.struct(order[1].alias("h"), F.col("v").alias("id"))).alias("m"))
+            .select(F.col("u").alias("id"),
+                    F.least(F.struct(order[0].alias("h"), F.col("u").alias("id")), "m")["id"].alias("pick")))
+        for end in ("u", "v"):
+            rest = (_spread(rest, picks.select(F.col("id").alias(end), F.col("pick").alias("_to")), end, n_edges)
+                    .drop(end).withColumnRenamed("_to", end))
+        rest = work.keep(rest.where(F.col("u") != F.col("v")).select("u", "v").distinct())
+        rounds.append(picks)
+        n_nodes = n_nodes or picks.count()
+    if not rounds:
+        return nodes.select("id", F.col("id").alias("label"))
+    roots = rounds.pop()
+    while rounds:
+        above = roots.select(F.col("id").alias("pick"), F.col("pick").alias("_root"))
+        picks = rounds.pop()
+        roots = work.keep(_spread(picks, above, "pick", n_nodes, "left")
+                             .select("id", F.coalesce("_root", "pick").alias("pick")))
+    lowest = roots.groupBy("pick").agg(F.min("id").alias("label"))
+    found = _spread(roots, lowest, "pick", n_nodes).select("id", "label")
+    alone = nodes.join(found, "id", "left_anti").select("id", F.col("id").alias("label"))
+    labels = work.keep(found.unionByName(alone))
+    work.drop(last=1)
+    return labels
+
+
+def components(follows: DataFrame) -> DataFrame:
+    """Weakly connected components: (user_id, component, size), component being the
+    smallest id (binary order) reachable ignoring direction."""
+    labels = component_labels(follows.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+                              .unionByName(nodes_of(follows).select(F.col("id").alias("u"), F.col("id").alias("v"))))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
+    return (skew_join(labels, sizes, "label", heavy_keys(labels, "label"))
             .select(F.col("id").alias("user_id"), F.col("label").alias("component"), "size"))
