@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .text_chunks import SPLIT_PATTERN, ChunkEncoder, slices
@@ -122,7 +121,12 @@ class ByteBPE:
         return [b"".join(map(found.__getitem__, next(rest))) if w is None else found[w] for w in words]
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return joined(self.tokens, ids)
+
+
+def joined(tokens: list[bytes], ids: bytes) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def _bytes_column(docs: DataFrame, source: str, target: str, function) -> DataFrame:
@@ -161,16 +165,13 @@ def encoded(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: s
 
 
 def decoded(tokens: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
-    """``tokens`` with the bytes that ``ids_col`` stands for in ``bytes_col``."""
-    ranks = tokens.sparkSession.sparkContext.broadcast(ByteBPE.from_file(ranks_path).ranks)
+    """``tokens`` with ``bytes_col``, the bytes that its ids stand for, in place of ``ids_col``."""
+    table = tokens.sparkSession.sparkContext.broadcast(ByteBPE.from_file(ranks_path).tokens)
 
     def work():
-        decode = ByteBPE(ranks.value).decode
-
         def run(column):
             for start in range(0, len(column), 500):
-                yield start, [decode(ids) for ids in column.slice(start, 500).to_pylist()]
+                yield start, [joined(table.value, ids) for ids in column.slice(start, 500).to_pylist()]
         return run
 
-    both = tokens.withColumn("_ids", F.col(ids_col))
-    return _bytes_column(both, "_ids", bytes_col, work)
+    return _bytes_column(tokens, ids_col, bytes_col, work)

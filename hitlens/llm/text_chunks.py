@@ -32,7 +32,7 @@ class ChunkEncoder:
     remembered, those not used since the last time that happened are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 200_000):
         self.encode, self.keep, self.known, self.older = encode, keep, {}, {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
