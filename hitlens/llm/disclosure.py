@@ -148,7 +148,7 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .where(F.col("places") >= support))
     joint = work.keep(joint.withColumn("hash", F.xxhash64("term")))
     values = near.select("key", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    terms = document_counts(docs, text_col).withColumnRenamed("term", "hash")
+    terms = work.keep(document_counts(docs, text_col).withColumnRenamed("term", "hash"))
     known = skew_join(joint, terms, "hash", heavy_keys(joint, "hash"))
     total = max(scanned.count(), 2)
     own = F.log2(F.lit(float(total)) / F.col("with_value"))
