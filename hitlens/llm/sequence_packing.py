@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.sizing import broadcast_if_small
 from ..session import Workspace
 from .text_chunks import SPLIT_PATTERN
 
@@ -137,7 +138,7 @@ def packed(pieces: DataFrame, capacity: int = 1024, length_col: str = "length")
         list(packing_plan(counts, capacity).items()), f"_size long, _places array<struct<{PLACE.replace(' long', ':long')}>>")
     earlier = Window.partitionBy("_size").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = runs.select("_part", "_size", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
-    ranked = (dealt.withColumn("_size", size).join(starts, ["_part", "_size"])
+    ranked = (dealt.withColumn("_size", size).join(broadcast_if_small(starts), ["_part", "_size"])
               .withColumn("_rank", F.col("_at") + F.col("_shift")).join(F.broadcast(places), "_size"))
     place = F.expr("filter(_places, p -> _rank >= p.rank_from and _rank < p.rank_from + p.items)[0]")
     item = F.col("_rank") - F.col("_place.rank_from")
