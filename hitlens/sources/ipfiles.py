@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 SHARD_SCHEMA = T.StructType([T.StructField("b", T.IntegerType()), T.StructField("c", T.IntegerType()),
                              T.StructField("city_id", T.IntegerType())])
 BLOCK_COLUMNS = ["a", "b", "c", "city_id"]
-# The first octet is the last run of digits in a shard file's folder or file name.
-DEFAULT_OCTET_PATTERN = r"(\d+)[^/\d]*/[^/]*$"
+# The first octet is the last run of digits in a shard file's file name.
+DEFAULT_OCTET_PATTERN = r"(\d+)[^/\d]*$"
 
 
 def read_ip_csv(spark: SparkSession, path: str, octet_pattern: str = DEFAULT_OCTET_PATTERN) -> DataFrame:

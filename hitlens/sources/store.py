@@ -3,7 +3,7 @@
 Both are partitioned so that a rerun replaces only the partitions it recomputes
 (dynamic partition overwrite); every other partition is left as it was.  Rows are
 range-partitioned on the partition and key columns before writing, so a large day
-is split over several tasks and files come out sorted by key for min/max pruning.
+is split over several tasks (the number is given, so small ones aren't merged again) and files come out sorted by key for min/max pruning.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
     """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df``."""
     order = list(partition_cols) + list(key_cols)
-    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 

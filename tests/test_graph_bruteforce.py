@@ -56,3 +56,11 @@ def test_skew_join_equals_plain_join(spark):
         got = sorted(tuple(r) for r in skew_join(big, lookup, "k", heavy, how).collect())
         want = sorted(tuple(r) for r in big.join(lookup, "k", how).collect())
         assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    """The two lowest ids sit at the ends, as far apart as can be."""
+    from hitlens.operators.graph import component_labels
+    chain = [0, *range(2, 300), 1]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])) + [(900, 900)], "u long, v long")
+    assert {r.id: r.label for r in component_labels(edges).collect()} == {**dict.fromkeys(range(300), 0), 900: 900}
