@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import Workspace, checkpointed
-from .sizing import heavy_keys, skew_join
+from .sizing import heavy_keys, skew_join, spread_join
 
 
 def nodes_of(follows: DataFrame) -> DataFrame:
@@ -65,13 +65,6 @@ def influence(follows: DataFrame, damping: float = 0.85, rel_tol: float = 1e-4,
     return rank.select(F.col("id").alias("user_id"), F.col("r").alias("influence"))
 
 
-def _spread(big: DataFrame, lookup: DataFrame, key: str, rows: int, how: str = "inner") -> DataFrame:
-    """``skew_join``, or a plain join where no key can be hot because ``rows`` is small."""
-    if rows <= 100_000:
-        return big.join(lookup, key, how)
-    return skew_join(big, lookup, key, heavy_keys(big, key), how)
-
-
 def component_labels(edges: DataFrame) -> DataFrame:
     """Connected components of undirected ``edges`` (u, v): (id, label), label being the
     smallest id reachable.  Self-edges keep their node; null ends are ignored.
@@ -95,7 +88,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
             .select(F.col("u").alias("id"),
                     F.least(F.struct(order[0].alias("h"), F.col("u").alias("id")), "m")["id"].alias("pick")))
         for end in ("u", "v"):
-            rest = (_spread(rest, picks.select(F.col("id").alias(end), F.col("pick").alias("_to")), end, n_edges)
+            rest = (spread_join(rest, picks.select(F.col("id").alias(end), F.col("pick").alias("_to")), end, n_edges)
                     .drop(end).withColumnRenamed("_to", end))
         rest = work.keep(rest.where(F.col("u") != F.col("v")).select("u", "v").distinct())
         rounds.append(picks)
@@ -106,10 +99,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while rounds:
         above = roots.select(F.col("id").alias("pick"), F.col("pick").alias("_root"))
         picks = rounds.pop()
-        roots = work.keep(_spread(picks, above, "pick", n_nodes, "left")
+        roots = work.keep(spread_join(picks, above, "pick", n_nodes, "left")
                              .select("id", F.coalesce("_root", "pick").alias("pick")))
     lowest = roots.groupBy("pick").agg(F.min("id").alias("label"))
-    found = _spread(roots, lowest, "pick", n_nodes).select("id", "label")
+    found = spread_join(roots, lowest, "pick", n_nodes).select("id", "label")
     alone = nodes.join(found, "id", "left_anti").select("id", F.col("id").alias("label"))
     labels = work.keep(found.unionByName(alone))
     work.drop(last=1)

@@ -36,3 +36,10 @@ def skew_join(big: DataFrame, lookup: DataFrame, key: str, heavy: DataFrame, how
     cold = tagged.where(F.col("_heavy").isNull()).drop("_heavy")
     hot_lookup = F.broadcast(lookup.join(F.broadcast(heavy.select(key)), key, "left_semi"))
     return hot.join(hot_lookup, key, how).unionByName(cold.join(lookup, key, how))
+
+
+def spread_join(big: DataFrame, lookup: DataFrame, key: str, rows: int, how: str = "inner") -> DataFrame:
+    """``skew_join``, or a plain join where no key can be hot because ``big`` has few ``rows``."""
+    if rows <= 100_000:
+        return big.join(lookup, key, how)
+    return skew_join(big, lookup, key, heavy_keys(big, key), how)
