@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.sizing import heavy_keys, skew_join
+from ..operators.sizing import spread_join
 from ..session import Workspace
 
 MARKS = r"^[ \t]*(?:>[ \t]?)+"
@@ -41,71 +41,66 @@ def _mark(text: Column) -> Column:
     return F.when(fold(text) != "", F.sha2(fold(text), 256))
 
 
-def linked_replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
-                   order_col: str = "sent", least: int = 20) -> DataFrame:
-    """``messages`` with reply_to, the ``id_col`` of the message answered (null if none is
-    found), and body, the text without quotes.
-
-    A quote matches, in this order: a message with the same own text that itself quotes the
-    same passage one level down; one with the same own text; one that has the longest quoted
-    line, of ``least`` characters or more, as a line of its own.  Among equal matches the
-    earliest by ``order_col``, then id, is taken, and only one sent before the reply.  Null
-    and empty texts link with nothing; columns already so named are replaced.
-    """
-    work = Workspace(messages.sparkSession, "quotes")
-    parsed = work.keep(
-        messages.drop("reply_to", "body").withColumn("_lines", lines_of(F.col(text_col)))
-        .withColumns({"body": passage(F.col("_lines"), 0), "_quote": passage(F.col("_lines"), 1)})
-        .withColumns({"_own": _mark(F.col("body")), "_said": _mark(F.col("_quote")),
-                      "_said_before": _mark(passage(F.col("_lines"), 2))}).drop("_lines"))
-
+def _keys(least: int) -> tuple[Column, Column]:
+    """Keys a message can be found by, and (rank, key) pairs of those its quote asks for."""
     def lines(text: str) -> Column:
         long = F.filter(F.split(text, "\n"), lambda x: F.length(fold(x)) >= least)
         return F.transform(long, lambda x: F.struct(F.length(fold(x)).alias("n"), F.sha2(fold(x), 256).alias("line")))
 
-    first = F.min(F.struct(F.col(order_col).alias("sent"), F.col(id_col).alias("id"))).alias("_found")
-    originals = {
-        "context": parsed.where("_own is not null and _said is not null")
-        .select(F.concat_ws(":", "_own", "_said").alias("_key"), order_col, id_col),
-        "text": parsed.select(F.col("_own").alias("_key"), order_col, id_col),
-        "line": parsed.select(F.explode(F.array_distinct(lines("body")["line"])).alias("_key"), order_col, id_col),
-    }
-    keys = {"context": F.when(F.col("_said").isNotNull() & F.col("_said_before").isNotNull(),
-                              F.concat_ws(":", "_said", "_said_before")),
-            "text": F.col("_said"), "line": F.array_max(lines("_quote"))["line"]}
-    replies = parsed
-    for name, key in keys.items():
-        found = originals[name].where("_key is not null").groupBy("_key").agg(first)
-        replies = replies.withColumn("_key", key)
-        asked = replies.where("_key is not null")
-        replies = (skew_join(asked, found, "_key", heavy_keys(asked, "_key"), "left")
-                   .unionByName(replies.where("_key is null"), allowMissingColumns=True)
-                   .withColumn(f"_{name}", F.when(F.struct(F.col("_found.sent"), F.col("_found.id"))
-                                                  < F.struct(order_col, id_col), F.col("_found.id"))).drop("_found", "_key"))
-        replies = work.keep(replies)
-    return (replies.withColumn("reply_to", F.coalesce(*[f"_{n}" for n in keys]))
-            .drop("_quote", "_own", "_said", "_said_before", *[f"_{n}" for n in keys]))
+    own, said, before = _mark(F.col("body")), _mark(F.col("_quote")), _mark(F.col("_quote_before"))
+    offered = F.concat(F.array(F.concat(F.lit("context "), own, said), F.concat(F.lit("text "), own)),
+                       F.transform(F.array_distinct(lines("body")["line"]), lambda x: F.concat(F.lit("line "), x)))
+    asked = [F.concat(F.lit("context "), said, before), F.concat(F.lit("text "), said),
+             F.concat(F.lit("line "), F.array_max(lines("_quote"))["line"])]
+    return offered, F.array(*[F.struct(F.lit(rank).alias("rank"), key.alias("key")) for rank, key in enumerate(asked)])
+
+
+def _links(parsed: DataFrame, id_col: str, order_col: str, least: int) -> DataFrame:
+    """One row per message id: id, and reply_to, the message it answers."""
+    offered, asked = _keys(least)
+    place = F.struct(F.col(order_col).alias("sent"), F.col(id_col).alias("id")).alias("place")
+    found = (parsed.select(place, F.explode(offered).alias("key")).where("key is not null")
+             .groupBy("key").agg(F.min("place").alias("found")))
+    asks = parsed.select(place, F.explode(asked).alias("ask")).select("place", "ask.*").where("key is not null")
+    answers = spread_join(asks, found, "key", parsed.count()).select("place", "rank", "found")
+    by_rank = [F.min(F.when(F.col("rank") == rank, F.col("found"))).alias(f"found{rank}") for rank in range(3)]
+    best = F.coalesce(*[F.when(F.col(f"found{rank}") < F.col("place"), F.col(f"found{rank}.id")) for rank in range(3)])
+    return (answers.unionByName(parsed.select(place), allowMissingColumns=True)
+            .groupBy(F.col("place.id").alias("id")).agg(F.min("place").alias("place"), *by_rank)
+            .select("id", best.alias("reply_to")))
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
                   order_col: str = "sent", least: int = 20) -> DataFrame:
     """``messages`` as conversations: conversation_id (the id of the first message), turn (the
-    number of replies that lead to a message), reply_to and body, beside the given columns.
+    number of replies that lead to a message), reply_to (the message answered, null if none
+    is found) and body (the text without quotes), beside the given columns.
+
+    A quote matches, in this order: a message with the same own text that itself quotes the
+    same passage one level down; one with the same own text; one that has the longest quoted
+    line, of ``least`` characters or more, as a line of its own.  Among equal matches the
+    earliest by ``order_col`` (null first), then id, is taken, and only one before the reply.
 
-    Sorted by conversation_id, turn and ``order_col`` they read in reply order.  Message ids
-    must be unique.  Each round doubles the distance looked back, so a thread of a million
-    replies takes twenty.
+    Sorted by conversation_id, turn and ``order_col`` the rows read in reply order.  Null and
+    empty texts link with nothing.  Rows that share an id count as one message; those without
+    an id stay, with no conversation.  Columns already named like the new ones are replaced.
+    Each round doubles the distance looked back, so a thread of a million replies takes twenty.
     """
-    work = Workspace(messages.sparkSession, "threads")
-    linked = work.keep(linked_replies(messages, id_col, text_col, order_col, least))
-    back = linked.select(F.col(id_col).alias("id"), F.coalesce("reply_to", id_col).alias("to"),
-                         F.col("reply_to").isNotNull().cast("long").alias("steps"))
-    while True:
-        back = work.keep(back)
-        above = back.select(F.col("id").alias("to"), F.col("to").alias("_to"), F.col("steps").alias("_steps"))
-        if above.where("_steps > 0").join(back.where("steps > 0").select("to"), "to", "left_semi").isEmpty():
-            break
-        back = skew_join(back, above, "to", heavy_keys(back, "to")).select(
-            "id", F.col("_to").alias("to"), (F.col("steps") + F.col("_steps")).alias("steps"))
-    place = back.select(F.col("id").alias(id_col), F.col("to").alias("conversation_id"), F.col("steps").alias("turn"))
-    return linked.drop("conversation_id", "turn").join(place, id_col)
+    work = Workspace(messages.sparkSession, "quotes")
+    parsed = (messages.drop("conversation_id", "turn", "reply_to", "body").withColumn("_lines", lines_of(F.col(text_col)))
+              .withColumns({"body": passage(F.col("_lines"), 0), "_quote": passage(F.col("_lines"), 1),
+                            "_quote_before": passage(F.col("_lines"), 2)}).drop("_lines"))
+    parsed = work.keep(parsed)
+    known = parsed.where(F.col(id_col).isNotNull())
+    back = work.keep(_links(known, id_col, order_col, least).select(
+        "id", "reply_to", F.coalesce("reply_to", "id").alias("to"), F.col("reply_to").isNotNull().cast("long").alias("steps"),
+        F.col("reply_to").isNull().alias("done")))
+    while open_ends := back.where("not done").count():
+        above = back.where("steps > 0").select(F.col("id").alias("to"), F.col("to").alias("_to"), F.col("steps").alias("_steps"))
+        moved = spread_join(back.where("not done"), above, "to", open_ends, "left").select(
+            "id", "reply_to", F.coalesce("_to", "to").alias("to"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
+            F.col("_to").isNull().alias("done"))
+        back = work.keep(back.where("done").unionByName(moved))
+    places = back.select(F.col("id").alias(id_col), F.col("to").alias("conversation_id"), F.col("steps").alias("turn"), "reply_to")
+    return (known.join(places, id_col).unionByName(parsed.where(F.col(id_col).isNull()), allowMissingColumns=True)
+            .drop("_quote", "_quote_before"))

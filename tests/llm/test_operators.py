@@ -199,3 +199,19 @@ def test_quotes_link_replies(spark):
     assert {i: (r.conversation_id, r.turn, r.reply_to) for i, r in got.items()} == {
         1: (1, 0, None), 2: (1, 1, 1), 3: (1, 2, 2), 4: (1, 1, 1), 5: (5, 0, None), 6: (6, 0, None), 7: (7, 0, None)}
     assert got[3].body == "Good."
+
+
+def test_quotes_with_odd_rows(spark):
+    # Invented mails: a repeated id, rows without an id or a time, a clashing column, and a long thread.
+    said = "This very sentence is said by everyone."
+    rows = [(1, 1, said), (1, 5, f"Again.\n> {said}"), (2, 3, f"So it is.\n> {said}"), (None, 4, f"Lost.\n> {said}"),
+            (3, None, said), (4, 9, f"> {said}")]
+    rows += [(100 + i, 100 + i, f"answer number {i}" + (f"\n> answer number {i - 1}" if i else "")) for i in range(37)]
+    mails = spark.createDataFrame(rows, "message_id long, sent long, text string").withColumn("turn", F.lit("x"))
+    got = quote_threads.conversations(mails).collect()
+    assert len(got) == len(rows)
+    assert {(r.message_id, r.conversation_id, r.turn) for r in got if (r.message_id or 0) < 100} == {
+        (1, 3, 1), (2, 3, 1), (None, None, None), (3, 3, 0), (4, 3, 1)}
+    assert {(r.message_id, r.conversation_id, r.turn) for r in got if (r.message_id or 0) >= 100} == {
+        (100 + i, 100, i) for i in range(37)}
+    assert quote_threads.conversations(mails.limit(0)).isEmpty()
