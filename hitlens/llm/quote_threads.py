@@ -48,21 +48,25 @@ def _keys(least: int) -> tuple[Column, Column]:
         return F.transform(long, lambda x: F.struct(F.length(fold(x)).alias("n"), F.sha2(fold(x), 256).alias("line")))
 
     own, said, before = _mark(F.col("body")), _mark(F.col("_quote")), _mark(F.col("_quote_before"))
-    offered = F.concat(F.array(F.concat(F.lit("context "), own, said), F.concat(F.lit("text "), own)),
-                       F.transform(F.array_distinct(lines("body")["line"]), lambda x: F.concat(F.lit("line "), x)))
-    asked = [F.concat(F.lit("context "), said, before), F.concat(F.lit("text "), said),
-             F.concat(F.lit("line "), F.array_max(lines("_quote"))["line"])]
-    return offered, F.array(*[F.struct(F.lit(rank).alias("rank"), key.alias("key")) for rank, key in enumerate(asked)])
 
+    def key(kind: str, *marks: Column) -> Column:
+        return F.unhex(F.sha2(F.concat(F.lit(kind), *marks), 256))
 
-def _links(parsed: DataFrame, id_col: str, order_col: str, least: int) -> DataFrame:
+    offered = F.concat(F.array(key("context", own, said), key("text", own)),
+                       F.transform(F.array_distinct(lines("body")["line"]), lambda x: key("line", x)))
+    asked = [key("context", said, before), key("text", said), key("line", F.array_max(lines("_quote"))["line"])]
+    return offered, F.array(*[F.struct(F.lit(rank).alias("rank"), k.alias("key")) for rank, k in enumerate(asked)])
+
+
+def _links(work: Workspace, parsed: DataFrame, id_col: str, order_col: str, least: int) -> DataFrame:
     """One row per message id: id, and reply_to, the message it answers."""
     offered, asked = _keys(least)
     place = F.struct(F.col(order_col).alias("sent"), F.col(id_col).alias("id")).alias("place")
     found = (parsed.select(place, F.explode(offered).alias("key")).where("key is not null")
              .groupBy("key").agg(F.min("place").alias("found")))
-    asks = parsed.select(place, F.explode(asked).alias("ask")).select("place", "ask.*").where("key is not null")
-    answers = spread_join(asks, found, "key", parsed.count()).select("place", "rank", "found")
+    asks = work.keep(parsed.select(place, F.explode(F.filter(asked, lambda x: x["key"].isNotNull())).alias("ask"))
+                     .select("place", "ask.*"))
+    answers = spread_join(asks, found, "key", asks.count()).select("place", "rank", "found")
     by_rank = [F.min(F.when(F.col("rank") == rank, F.col("found"))).alias(f"found{rank}") for rank in range(3)]
     best = F.coalesce(*[F.when(F.col(f"found{rank}") < F.col("place"), F.col(f"found{rank}.id")) for rank in range(3)])
     return (answers.unionByName(parsed.select(place), allowMissingColumns=True)
@@ -92,7 +96,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
                             "_quote_before": passage(F.col("_lines"), 2)}).drop("_lines"))
     parsed = work.keep(parsed)
     known = parsed.where(F.col(id_col).isNotNull())
-    back = work.keep(_links(known, id_col, order_col, least).select(
+    back = work.keep(_links(work, known, id_col, order_col, least).select(
         "id", "reply_to", F.coalesce("reply_to", "id").alias("to"), F.col("reply_to").isNotNull().cast("long").alias("steps"),
         F.col("reply_to").isNull().alias("done")))
     while open_ends := back.where("not done").count():
