@@ -62,8 +62,8 @@ def _links(work: Workspace, parsed: DataFrame, id_col: str, order_col: str, leas
     """One row per message id: id, and reply_to, the message it answers."""
     offered, asked = _keys(least)
     place = F.struct(F.col(order_col).alias("sent"), F.col(id_col).alias("id")).alias("place")
-    found = (parsed.select(place, F.explode(offered).alias("key")).where("key is not null")
-             .groupBy("key").agg(F.min("place").alias("found")))
+    found = work.keep(parsed.select(place, F.explode(offered).alias("key")).where("key is not null")
+                      .groupBy("key").agg(F.min("place").alias("found")))
     asks = work.keep(parsed.select(place, F.explode(F.filter(asked, lambda x: x["key"].isNotNull())).alias("ask"))
                      .select("place", "ask.*"))
     answers = spread_join(asks, found, "key", asks.count()).select("place", "rank", "found")
