@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import agents, referrer, timekeys
+from ..session import checkpointed
 from . import geo
 from .dedup import with_day
 
@@ -109,14 +110,15 @@ def daily_report(stored: DataFrame, ip_blocks: DataFrame) -> DataFrame:
         entry("os", agents.operating_system(ua), False),
         entry("city", null_s, True))).alias("e")).select("app_id", "day", "e.*")
     counted = long.groupBy("app_id", "day", "metric", "dim_value", "a", "b", "c").agg(_n())
-    # Every row meets the lookup (only city rows carry octets, so only they can match);
-    # a city row takes its city as value and rows of one city are summed again.  One
-    # scan of hits feeds all four metrics, and the second aggregate sees report rows.
-    placed = geo.locate(counted, ip_blocks, salt_misses=True)
-    value = F.when(F.col("metric") == "city", F.col("city_id").cast("string")).otherwise(F.col("dim_value"))
-    return (placed.where(value.isNotNull())
-            .groupBy("app_id", "day", "metric", value.alias("dim_value"))
-            .agg(F.sum("n").alias("n")))
+    # Written once, so that one scan of hits feeds all four metrics: page, browser and
+    # system rows are final, and only city rows meet the lookup and are summed again.
+    counted = checkpointed(counted)
+    placed = geo.locate(counted.where("metric = 'city'"), ip_blocks, salt_misses=True)
+    cities = (placed.where(F.col("city_id").isNotNull())
+              .groupBy("app_id", "day", "metric", F.col("city_id").cast("string").alias("dim_value"))
+              .agg(F.sum("n").alias("n")))
+    return (counted.where("metric != 'city' and dim_value is not null")
+            .select("app_id", "day", "metric", "dim_value", "n").unionByName(cities))
 
 
 def wide_report(report: DataFrame) -> DataFrame:

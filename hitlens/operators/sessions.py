@@ -17,17 +17,23 @@ CHUNK_MS = 3_600_000
 VISITOR = ["app_id", "ip", "user_agent"]
 
 
-def sessions(stored: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per session of (app_id, ip, user_agent); null agents read as ''.
+def visitor_hits(stored: DataFrame, *columns) -> DataFrame:
+    """Hits of known visitors with ``columns``, their time in ms and hourly chunk; null
+    agents read as '', and hits with null or empty ip are left out."""
+    ms = F.unix_millis(F.col("ts"))
+    return (stored.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
+            .select("app_id", "ip", F.coalesce("user_agent", F.lit("")).alias("user_agent"), "ts", *columns,
+                    ms.alias("ms"), ((ms - F.pmod(ms, F.lit(CHUNK_MS))) / CHUNK_MS).cast("long").alias("chunk")))
+
+
+def session_hits(stored: DataFrame, *columns, gap_minutes: int = 30) -> DataFrame:
+    """``visitor_hits`` with _session, the time in ms at which the hit's session began.
 
-    Hits with null or empty ip are left out.  A session starts at a visitor's first
-    hit and at every hit more than ``gap_minutes`` after the previous one.
+    A session starts at a visitor's first hit and at every hit more than ``gap_minutes``
+    after the previous one.
     """
     gap_ms = gap_minutes * 60_000
-    ms = F.unix_millis(F.col("ts"))
-    base = (stored.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
-            .select("app_id", "ip", F.coalesce("user_agent", F.lit("")).alias("user_agent"), "ts", "page",
-                    ms.alias("ms"), ((ms - F.pmod(ms, F.lit(CHUNK_MS))) / CHUNK_MS).cast("long").alias("chunk")))
+    base = visitor_hits(stored, *columns)
     # Written once: the three passes below read it instead of re-running the scan and
     # the dedup shuffle behind ``stored``.
     base = checkpointed(base)
@@ -46,9 +52,14 @@ def sessions(stored: DataFrame, gap_minutes: int = 30) -> DataFrame:
              .select(*chunk_key, F.max("_chunk_start").over(
                  over_chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
     running = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    started = (flagged.join(carry, chunk_key)
-               .withColumn("_session", F.coalesce(F.max("_start").over(running), F.col("_carry"))))
-    return (started.groupBy(*VISITOR, "_session")
+    return (flagged.join(carry, chunk_key)
+            .withColumn("_session", F.coalesce(F.max("_start").over(running), F.col("_carry")))
+            .drop("_prev_chunk_last", "_prev", "_start", "_carry"))
+
+
+def sessions(stored: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per session of (app_id, ip, user_agent), with its times, hits, first and last page."""
+    return (session_hits(stored, "page", gap_minutes=gap_minutes).groupBy(*VISITOR, "_session")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("hits"), F.min_by("page", "ms").alias("entry_page"),
                  F.max_by("page", "ms").alias("exit_page"))

@@ -7,11 +7,12 @@ once with joins and grouped aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import timekeys
 from .ordering import number_rows
+from .sizing import heavy_keys, skew_join
 
 USER_COLUMNS = ["user_id", "name", "email", "password", "post_count", "tagged"]
 
@@ -78,22 +79,16 @@ def list_relations(users: DataFrame, follows: DataFrame) -> DataFrame:
     return _endpoints(distinct_edges(follows)).join(users.select("user_id"), "user_id", "left_semi")
 
 
-LOOKUP_SALTS = 64
-
-
 def lookup(table: DataFrame, requests: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Answer every request row with the matching ``table`` row, or nulls and
     ``found = false``; a key asked n times is answered n times.
 
-    Requests are first counted per key and salt, so a key asked millions of times
-    joins as a handful of rows and its answers are re-expanded over many tasks.
+    Only the key of the requests is read.  Keys asked most often meet a broadcast of
+    just their rows, so none of them fills a partition.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in requests.columns]),
-                  F.lit(LOOKUP_SALTS))
-    asked = requests.select(key, salt.alias("_salt")).groupBy(key, "_salt").agg(F.count(F.lit(1)).alias("_n"))
+    asked = requests.select(key)
     answers = table.select(key, *columns).withColumn("_found", F.lit(True))
-    joined = asked.join(answers, key, "left")
-    return (joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))))
+    return (skew_join(asked, answers, key, heavy_keys(asked, key), "left")
             .select(key, F.coalesce("_found", F.lit(False)).alias("found"), *columns))
 
 
@@ -135,6 +130,26 @@ def timelines(users: DataFrame, posts: DataFrame) -> DataFrame:
     return numbered.select("user_id", "position", "ts", "text")
 
 
+def home_timelines(users: DataFrame, follows: DataFrame, posts: DataFrame, size: int = 20) -> DataFrame:
+    """The ``size`` newest posts of the accounts each known user follows, numbered from 1
+    (ties by author, then text, nulls last).
+
+    A feed never takes more than ``size`` posts of one author, so only those are joined, as
+    one row for each author; both rankings are cut inside the tasks before they shuffle.
+    """
+    newest = [F.col("ts").desc(), F.col("text").asc_nulls_last()]
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*newest))
+    recent = (posts.withColumn("_rank", rank).where(F.col("_rank") <= size)
+              .groupBy(F.col("user_id").alias("author_id")).agg(F.collect_list(F.struct("ts", "text")).alias("_posts")))
+    edges = (follows.distinct().join(users.select(F.col("user_id").alias("src")), "src", "left_semi")
+             .select(F.col("src").alias("user_id"), F.col("dst").alias("author_id")))
+    feed = (skew_join(edges, recent, "author_id", heavy_keys(edges, "author_id"))
+            .select("user_id", "author_id", F.inline("_posts")))
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(newest[0], "author_id", newest[1]))
+    return (feed.withColumn("position", position).where(F.col("position") <= size)
+            .select("user_id", "position", "author_id", "ts", "text"))
+
+
 def list_users(users: DataFrame) -> DataFrame:
     """All accounts in id order with a position; missing post counts read as 0."""
     numbered = number_rows(users, [F.col("user_id").asc()])

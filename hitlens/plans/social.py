@@ -74,6 +74,11 @@ def user_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.timelines(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "posts"))
 
 
+def home_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's home feed: the twenty newest posts of the accounts they follow."""
+    return social.home_timelines(*[_t(spark, tables_dir, name) for name in ("users", "follows", "posts")])
+
+
 def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.list_users(_t(spark, tables_dir, "users"))
 

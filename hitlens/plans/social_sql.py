@@ -102,3 +102,9 @@ FIRST_USER_UPDATE_SQL = """SELECT seq, user_id, action, field, name, email, pass
 SCAN_USER_RANGE_SQL = """SELECT user_id, name, email FROM users
 WHERE user_id >= 'k' AND user_id < 'n' AND (name IS NOT NULL OR email IS NOT NULL)"""
 
+HOME_TIMELINES_SQL = """SELECT user_id, position, author_id, ts, text FROM (
+  SELECT f.src AS user_id, p.user_id AS author_id, p.ts, p.text,
+         row_number() OVER (PARTITION BY f.src ORDER BY p.ts DESC, p.user_id, p.text NULLS LAST)::INTEGER AS position
+  FROM (SELECT DISTINCT src, dst FROM follows) f JOIN posts p ON p.user_id = f.dst
+  WHERE f.src IN (SELECT user_id FROM users))
+WHERE position <= 20"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import agents, referrer
+from ..functions.timekeys import utc_day
 from ..operators import geo, reports
 from ..operators.dedup import stored_hits, with_day, with_time_keys
 from ..session import checkpointed, run_dir
@@ -216,9 +217,12 @@ def scan_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarter of 2025; the scan runs against the stored, day-partitioned table."""
     hits = read_table(spark, tables_dir, "hits")
     path = f"{run_dir(spark, 'scan_hits')}/hits"
-    store.write_hits(with_time_keys(stored_hits(hits)), path)
     other = hits.where(F.col("app_id") != SCAN_SITE).agg(F.min("app_id")).first()[0]
     sites = [SCAN_SITE] + ([other] if other is not None else [])
+    # Site and time make up the key of a stored hit, so both filters may run before the dedup.
+    wanted = hits.where(F.col("app_id").isin(sites)
+                        & utc_day(F.col("ts")).between(F.lit(SCAN_FIRST_DAY), F.lit(SCAN_LAST_DAY)))
+    store.write_hits(with_time_keys(stored_hits(wanted)), path)
     return store.read_hits(spark, path, app_ids=sites, first_day=SCAN_FIRST_DAY,
                            last_day=SCAN_LAST_DAY).select(*read_table(spark, tables_dir, "hits").columns)
 

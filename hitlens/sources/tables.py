@@ -21,6 +21,9 @@ SCHEMAS = {
     "hits": _schema(("seq", L), ("app_id", S), ("ts", TS), ("ip", S), ("page", S),
                     ("data_type", S), ("click_div", S), ("header", S), ("user_agent", S),
                     ("referrer", S)),
+    "visit_hits": _schema(("seq", L), ("app_id", S), ("ts", TS), ("ip", S), ("page", S),
+                          ("data_type", S), ("click_div", S), ("header", S), ("user_agent", S),
+                          ("referrer", S)),
     "hit_xml": _schema(("chunk_id", L), ("file_name", S), ("body", S)),
     "ip_blocks": _schema(("a", I), ("b", I), ("c", I), ("city_id", I)),
     "cities": _schema(("city_id", I), ("country_id", I), ("name", S), ("lat", D),

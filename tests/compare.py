@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["hits", "hit_xml", "ip_blocks", "cities", "countries", "users", "user_updates",
-          "posts", "follows", "activity_log", "access_log"]
+          "posts", "follows", "activity_log", "access_log", "visit_hits"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hitlens.plans import traffic
+from hitlens.plans import journeys, journeys_sql, traffic
 from hitlens.plans import traffic_sql as sql
 
 from .compare import assert_same, duck
@@ -38,6 +38,10 @@ CASES = [
     (traffic.visitor_sessions, sql.VISITOR_SESSIONS_SQL),
     (traffic.weekly_referrer_trends, sql.WEEKLY_REFERRER_TRENDS_SQL),
     (traffic.session_entry_pages, sql.SESSION_ENTRY_PAGES_SQL),
+    (journeys.landing_click_through, journeys_sql.LANDING_CLICK_THROUGH_SQL),
+    (journeys.page_flows, journeys_sql.PAGE_FLOWS_SQL),
+    (journeys.conversion_sources, journeys_sql.CONVERSION_SOURCES_SQL),
+    (journeys.visitor_retention, journeys_sql.VISITOR_RETENTION_SQL),
 ]
 
 
