@@ -17,7 +17,6 @@ from .dedup import with_day
 
 PAGE_STREAM = "pageStream"
 CLICK_STREAM = "clickStream"
-METRICS = ("page", "browser", "os", "city")
 
 
 def _n():

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import timekeys
+from ..session import checkpointed
 from .ordering import number_rows
 from .sizing import heavy_keys, skew_join
 
@@ -150,6 +151,24 @@ def home_timelines(users: DataFrame, follows: DataFrame, posts: DataFrame, size:
             .select("user_id", "position", "author_id", "ts", "text"))
 
 
+def follow_suggestions(follows: DataFrame, size: int = 10) -> DataFrame:
+    """Per user the ``size`` accounts that most of the accounts they follow also follow, and
+    that they don't follow yet: user_id, position, suggested_id, common.
+
+    Two-step paths are counted inside the tasks before they shuffle, and the ranking is cut
+    there too.  Spark splits the rows of an account with very many followers at the join.
+    """
+    edges = checkpointed(distinct_edges(follows).where(F.col("src") != F.col("dst")))
+    first = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("via"))
+    second = edges.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    common = (first.join(second, "via").where(F.col("user_id") != F.col("suggested_id"))
+              .groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("common")))
+    known = edges.select(F.col("src").alias("user_id"), F.col("dst").alias("suggested_id"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("common").desc(), "suggested_id"))
+    return (common.join(known, ["user_id", "suggested_id"], "left_anti").withColumn("position", rank)
+            .where(F.col("position") <= size).select("user_id", "position", "suggested_id", "common"))
+
+
 def list_users(users: DataFrame) -> DataFrame:
     """All accounts in id order with a position; missing post counts read as 0."""
     numbered = number_rows(users, [F.col("user_id").asc()])

@@ -79,6 +79,11 @@ def home_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.home_timelines(*[_t(spark, tables_dir, name) for name in ("users", "follows", "posts")])
 
 
+def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten accounts to follow for every user, by how many of their followings follow them."""
+    return social.follow_suggestions(_t(spark, tables_dir, "follows"))
+
+
 def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return social.list_users(_t(spark, tables_dir, "users"))
 

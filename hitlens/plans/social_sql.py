@@ -108,3 +108,11 @@ HOME_TIMELINES_SQL = """SELECT user_id, position, author_id, ts, text FROM (
   FROM (SELECT DISTINCT src, dst FROM follows) f JOIN posts p ON p.user_id = f.dst
   WHERE f.src IN (SELECT user_id FROM users))
 WHERE position <= 20"""
+
+FOLLOW_SUGGESTIONS_SQL = """WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+common AS (SELECT a.src AS user_id, b.dst AS suggested_id, count(*) AS common
+  FROM e a JOIN e b ON b.src = a.dst WHERE a.src <> b.dst GROUP BY ALL)
+SELECT user_id, position, suggested_id, common FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY common DESC, suggested_id)::INTEGER AS position
+  FROM common c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = c.user_id AND e.dst = c.suggested_id))
+WHERE position <= 10"""

@@ -73,9 +73,9 @@ def daily_city_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("app_id", "day", F.col("city_id").cast("int").alias("city_id"), "n")
 
 
-def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """All four metrics from one read of hits, written by (metric, day)."""
-    path = f"{run_dir(spark, 'daily_report')}/daily_report"
+    path = f"{run_dir(spark, 'daily_report', out)}/daily_report"
     store.write_report(reports.daily_report(_stored(spark, tables_dir), _blocks(spark, tables_dir)), path)
     return store.read_report(spark, path)
 
@@ -101,11 +101,13 @@ def period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("app_id", "grain", "period_start", "metric", "dim_value", "n"))
 
 
-def all_time_browser_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the daily browser counts, then add them up from the stored report."""
-    path = f"{run_dir(spark, 'all_time_browser_totals')}/daily_report"
-    store.write_report(_as_metric(reports.browser_hits(_stored(spark, tables_dir)), "browser", "browser"), path)
-    daily = store.read_report(spark, path, "browser")
+def all_time_browser_totals(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Add up the daily browser counts of the stored report at ``report_path``; without
+    one, the counts are built from hits and stored first."""
+    if report_path is None:
+        report_path = f"{run_dir(spark, 'all_time_browser_totals')}/daily_report"
+        store.write_report(_as_metric(reports.browser_hits(_stored(spark, tables_dir)), "browser", "browser"), report_path)
+    daily = store.read_report(spark, report_path, "browser")
     return reports.all_time_totals(daily, "browser").select("app_id", F.col("dim_value").alias("browser"), "n")
 
 
@@ -197,9 +199,9 @@ def new_vs_returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.new_vs_returning(_stored(spark, tables_dir))
 
 
-def load_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_hits(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Store hits: one per site and millisecond, time keys added, written by day."""
-    path = f"{run_dir(spark, 'load_hits')}/hits"
+    path = f"{run_dir(spark, 'load_hits', out)}/hits"
     keyed = with_time_keys(stored_hits(read_table(spark, tables_dir, "hits")))
     store.write_hits(keyed, path)
     return store.read_hits(spark, path).select(

@@ -27,9 +27,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, under the shared root."""
-    return f"{shared_root(spark)}/hitlens/{job}/run-{uuid.uuid4().hex[:12]}"
+def run_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
+    """``out`` if the caller names a folder, else one no earlier run has used, under the
+    shared root."""
+    return out.rstrip("/") if out else f"{shared_root(spark)}/hitlens/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def checkpointed(df, eager: bool = True):

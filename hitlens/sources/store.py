@@ -22,6 +22,8 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()), T.StructField("metric", T.StringType()),
     T.StructField("day", T.DateType())])
 
+REPORT_METRICS = ("page", "browser", "os", "city")
+
 STORED_HITS_SCHEMA = T.StructType(
     list(SCHEMAS["hits"].fields) + [T.StructField("bucket", T.LongType()),
                                     T.StructField("offset_ms", T.LongType()),
@@ -40,14 +42,34 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Store long report rows by (metric, day)."""
-    write_partitioned(report.select("app_id", "dim_value", "n", "metric", "day"), path,
-                      ["metric", "day"], ["app_id", "dim_value"])
+def of_partitions(table: DataFrame, column: str, rows: DataFrame, most: int = 4000) -> DataFrame:
+    """The rows of ``table`` whose partition ``column`` has a value that occurs in ``rows``.
+
+    Up to ``most`` values go into the filter as literals, so the scan opens only their
+    folders; more are matched by a semi-join, with the same result.
+    """
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    found = [r[0] for r in values.limit(most + 1).collect()]
+    return table.where(F.col(column).isin(found)) if len(found) <= most else table.join(values, column, "left_semi")
+
+
+def write_report(report: DataFrame, path: str, days: DataFrame | None = None) -> None:
+    """Store long report rows by (metric, day).
+
+    With ``days``, all metrics of these days are replaced, those without a row left
+    included: an empty count keeps such a partition in the write.
+    """
+    rows = report.select("app_id", "dim_value", "n", "metric", "day")
+    if days is not None:
+        null = F.lit(None).cast("string")
+        rows = rows.unionByName(days.select("day").distinct().select(
+            null.alias("app_id"), null.alias("dim_value"), F.lit(0).cast("long").alias("n"),
+            F.explode(F.array(*map(F.lit, REPORT_METRICS))).alias("metric"), "day"))
+    write_partitioned(rows, path, ["metric", "day"], ["app_id", "dim_value"])
 
 
 def read_report(spark: SparkSession, path: str, metric: str | None = None) -> DataFrame:
-    df = spark.read.schema(REPORT_SCHEMA).parquet(path)
+    df = spark.read.schema(REPORT_SCHEMA).parquet(path).where("n > 0")
     if metric is not None:
         df = df.where(F.col("metric") == metric)
     return df.select("app_id", "day", "metric", "dim_value", "n")

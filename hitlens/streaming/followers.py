@@ -4,7 +4,7 @@ Each micro-batch reverses its edges, drops pairs already stored and appends the
 A batch replayed after a failure finds its own rows already stored and appends
 nothing, so the table holds every distinct (user_id, follower_id) exactly once.  The
 index is partitioned by a hash bucket of user_id; a small batch only reads the
-buckets it touches (dynamic partition pruning on the anti-join).
+buckets it touches, as their numbers are part of the scan's filter.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources import store
 from .sources import ensure_table
 
 BUCKETS = 256
@@ -29,7 +30,7 @@ def append_new_followers(batch: DataFrame, index_path: str) -> None:
     spark = batch.sparkSession
     pairs = (batch.select(F.col("dst").alias("user_id"), F.col("src").alias("follower_id")).distinct()
              .withColumn("bucket", _bucket(F.col("user_id"))))
-    stored = spark.read.schema(INDEX_SCHEMA).parquet(index_path)
+    stored = store.of_partitions(spark.read.schema(INDEX_SCHEMA).parquet(index_path), "bucket", pairs)
     fresh = pairs.join(stored, ["bucket", "user_id", "follower_id"], "left_anti")
     fresh.select("user_id", "follower_id", "bucket").write.mode("append").partitionBy("bucket").parquet(index_path)
 

@@ -1,98 +1,72 @@
 """Keep the daily page report current from the hit stream.
 
-State is a lake table of the winning hit per (app_id, ts) — highest seq, however late
-or repeated a row is — partitioned by day and a hash part of the key.  A micro-batch
-touches only the keys it carries:
+Two tables only ever grow.  ``winners`` holds each hit that became the one stored for its
+site and millisecond (highest seq, however late or repeated a row is); ``page_changes``
+holds what that did to the page counts: +1 for the new hit's page, -1 for the replaced
+one's.  Both are partitioned by stream, batch and day:
 
-1. the batch's hits are staged, with their key's old winner from the touched parts;
-2. each touched key gives -1 for its old winner's page and +1 for its new winner's
-   page; the sums are added to the report rows of the touched days, which are
-   rewritten stamped with the batch id;
-3. the winners of the touched (day, part) slices are rewritten.
+- a batch reads the winners of its own days only, and rewrites nothing of other batches;
+- a batch replayed after a stop replaces its own partitions, and leaves them out when it
+  looks up older winners, so nothing is lost or counted twice;
+- a stream with a new checkpoint has a new id, so it can go on from kept tables.
 
-A batch replayed after a stop skips report days already stamped with its id (their
-deltas were applied) and recomputes the rest from winners not yet replaced, and the
-winner merge is idempotent, so nothing is lost or counted twice.  No step reads more
-than the touched slices of winners and the touched days of the report.
+The report is the sum of the changes.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.dedup import latest_per_key, with_day
+from ..session import Workspace
 from ..sources import store
-from .sources import ensure_table
+from .sources import ensure_table, stream_id
 
-# Hash parts per day of the winners table.  A late row rewrites one part of its day;
-# raise it for large days, and keep it fixed for the life of a state folder.
-DEFAULT_PARTS = 8
+PLACE = ["stream", "batch_id", "day"]
+_PLACE_FIELDS = [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()),
+                 T.StructField("day", T.DateType())]
 WINNER_SCHEMA = T.StructType([T.StructField("app_id", T.StringType()), T.StructField("ts", T.TimestampType()),
-                              T.StructField("seq", T.LongType()), T.StructField("page", T.StringType()),
-                              T.StructField("day", T.DateType()), T.StructField("part", T.IntegerType())])
-PAGE_REPORT_SCHEMA = T.StructType([T.StructField("app_id", T.StringType()), T.StructField("page", T.StringType()),
-                                   T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType()),
-                                   T.StructField("day", T.DateType())])
-WINNER_COLUMNS = WINNER_SCHEMA.fieldNames()
-
-
-def _part(parts: int) -> F.Column:
-    return F.pmod(F.xxhash64("app_id", "ts"), F.lit(parts)).cast("int")
-
-
-def merge_batch(batch: DataFrame, batch_id: int, winners_path: str, report_path: str, staging_root: str,
-                parts: int = DEFAULT_PARTS) -> None:
-    spark = batch.sparkSession
-    staging = f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-    arrived = (with_day(latest_per_key(batch.select("app_id", "ts", "seq", "page"), ["app_id", "ts"], ["seq"]))
-               .withColumn("part", _part(parts)).select(*WINNER_COLUMNS))
-    arrived.write.parquet(f"{staging}/arrived")
-    arrived = spark.read.schema(WINNER_SCHEMA).parquet(f"{staging}/arrived")
-
-    slices = arrived.select("day", "part").distinct()
-    current = spark.read.schema(WINNER_SCHEMA).parquet(winners_path).join(slices, ["day", "part"], "left_semi")
-    old = current.join(arrived.select("app_id", "ts"), ["app_id", "ts"], "left_semi")
-    new = latest_per_key(old.unionByName(arrived), ["app_id", "ts"], ["seq"])
-    delta = (new.select("app_id", "day", "page", F.lit(1).alias("d"))
-             .unionByName(old.select("app_id", "day", "page", F.lit(-1).alias("d")))
-             .groupBy("app_id", "day", "page").agg(F.sum("d").alias("n")))
-
-    days = arrived.select("day").distinct()
-    report = spark.read.schema(PAGE_REPORT_SCHEMA).parquet(report_path).join(days, "day", "left_semi")
-    done = report.where(F.col("batch_id") == batch_id).select("day").distinct()
-    pending = days.join(done, "day", "left_anti")
-    updated = (report.join(pending, "day", "left_semi").select("app_id", "day", "page", "n")
-               .unionByName(delta.join(pending, "day", "left_semi"))
-               .groupBy("app_id", "day", "page").agg(F.sum("n").alias("n"))
-               .where(F.col("n") > 0)
-               .select("app_id", "page", F.col("n").cast("long").alias("n"),
-                       F.lit(batch_id).cast("long").alias("batch_id"), "day"))
-    updated.write.parquet(f"{staging}/report")
-    store.write_partitioned(spark.read.schema(PAGE_REPORT_SCHEMA).parquet(f"{staging}/report"),
-                            report_path, ["day"], ["app_id", "page"])
-
-    kept = current.join(arrived.select("app_id", "ts"), ["app_id", "ts"], "left_anti")
-    kept.unionByName(new.select(*WINNER_COLUMNS)).write.parquet(f"{staging}/winners")
-    store.write_partitioned(spark.read.schema(WINNER_SCHEMA).parquet(f"{staging}/winners"),
-                            winners_path, ["day", "part"], ["app_id", "ts"])
-
-
-def maintain_page_report(hits: DataFrame, state_root: str, checkpoint: str, trigger: dict | None = None,
-                         parts: int = DEFAULT_PARTS):
+                              T.StructField("seq", T.LongType()), T.StructField("page", T.StringType()), *_PLACE_FIELDS])
+CHANGE_SCHEMA = T.StructType([T.StructField("app_id", T.StringType()), T.StructField("page", T.StringType()),
+                              T.StructField("n", T.LongType()), *_PLACE_FIELDS])
+
+
+def earlier_winners(arrived: DataFrame, batch_id: int, state_root: str, stream: str) -> DataFrame:
+    """Per (app_id, ts) the newest hit stored by other batches, on the days of ``arrived``."""
+    winners = arrived.sparkSession.read.schema(WINNER_SCHEMA).parquet(f"{state_root}/winners")
+    own = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+    return (store.of_partitions(winners.where(~own), "day", arrived)
+            .groupBy("app_id", "ts").agg(F.max(F.struct("seq", "page")).alias("old")))
+
+
+def merge_batch(batch: DataFrame, batch_id: int, state_root: str, stream: str) -> None:
+    work = Workspace(batch.sparkSession, "page-hits")
+    arrived = work.keep(with_day(latest_per_key(batch.select("app_id", "ts", "seq", "page"), ["app_id", "ts"], ["seq"])))
+    newer = F.coalesce(F.col("seq") > F.col("old.seq"), F.col("seq").isNotNull())
+    changed = work.keep(arrived.join(earlier_winners(arrived, batch_id, state_root, stream), ["app_id", "ts"], "left")
+                        .where(F.col("old").isNull() | newer)
+                        .withColumns({"stream": F.lit(stream), "batch_id": F.lit(batch_id).cast("long")}))
+    replaced = changed.where("old is not null").select("app_id", F.col("old.page").alias("page"), F.lit(-1).alias("d"), *PLACE)
+    changes = (changed.select("app_id", "page", F.lit(1).alias("d"), *PLACE).unionByName(replaced)
+               .groupBy("app_id", "page", *PLACE).agg(F.sum("d").alias("n")).where("n <> 0"))
+    store.write_partitioned(changed.drop("old"), f"{state_root}/winners", PLACE, ["app_id", "ts"])
+    store.write_partitioned(changes, f"{state_root}/page_changes", PLACE, ["app_id", "page"])
+    work.drop()
+
+
+def maintain_page_report(hits: DataFrame, state_root: str, checkpoint: str, trigger: dict | None = None):
     """Start the stream over ``hits`` rows; tables live under ``state_root``."""
     spark = hits.sparkSession
-    winners, report = f"{state_root}/winners", f"{state_root}/page_report"
-    ensure_table(spark, winners, WINNER_SCHEMA, ["day", "part"])
-    ensure_table(spark, report, PAGE_REPORT_SCHEMA, ["day"])
+    ensure_table(spark, f"{state_root}/winners", WINNER_SCHEMA, PLACE)
+    ensure_table(spark, f"{state_root}/page_changes", CHANGE_SCHEMA, PLACE)
+    stream = stream_id(spark, checkpoint)
     writer = (hits.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: merge_batch(df, bid, winners, report, f"{state_root}/staging", parts)))
+              .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, state_root, stream)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_page_report(spark, state_root: str) -> DataFrame:
-    return (spark.read.schema(PAGE_REPORT_SCHEMA).parquet(f"{state_root}/page_report")
-            .select("app_id", "day", "page", "n"))
+    return (spark.read.schema(CHANGE_SCHEMA).parquet(f"{state_root}/page_changes")
+            .groupBy("app_id", "day", "page").agg(F.sum("n").alias("n")).where("n > 0"))

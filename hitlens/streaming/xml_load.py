@@ -9,12 +9,11 @@ replays after a restart all leave the same table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import Workspace
 from ..sources import store, xml
 from ..sources.tables import SCHEMAS
 from .sources import ensure_table
@@ -25,18 +24,17 @@ REJECT_SCHEMA = T.StructType([T.StructField("chunk_id", T.LongType()), T.StructF
                               T.StructField("record", T.StringType())])
 
 
-def load_batch(batch: DataFrame, batch_id: int, hits_path: str, quarantine_path: str, staging_root: str) -> None:
+def load_batch(batch: DataFrame, batch_id: int, hits_path: str, quarantine_path: str) -> None:
     spark = batch.sparkSession
-    parsed = xml.parse_records(xml.cut_records(batch)).drop("_x")
+    work = Workspace(spark, "xml-stream")
+    parsed = work.keep(xml.parse_records(xml.cut_records(batch)))
     (parsed.where(F.col("rejected")).select("chunk_id", "record_no", "record")
      .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
-    arrived = xml.one_per_millisecond(parsed.where(~F.col("rejected")))
-    touched = arrived.select("day").distinct()
-    current = spark.read.schema(HITS_SCHEMA).parquet(hits_path).join(touched, "day", "left_semi")
+    arrived = work.keep(xml.one_per_millisecond(parsed.where(~F.col("rejected"))))
+    current = store.of_partitions(spark.read.schema(HITS_SCHEMA).parquet(hits_path), "day", arrived)
     merged = xml.one_per_millisecond(current.select(*xml.HIT_COLUMNS).unionByName(arrived.select(*xml.HIT_COLUMNS)))
-    staging = f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(staging)
-    store.write_hits(spark.read.schema(HITS_SCHEMA).parquet(staging), hits_path)
+    store.write_hits(work.keep(merged), hits_path)
+    work.drop()
 
 
 def load_xml_stream(chunks: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
@@ -44,7 +42,7 @@ def load_xml_stream(chunks: DataFrame, root: str, checkpoint: str, trigger: dict
     hits_path, quarantine = f"{root}/hits", f"{root}/quarantine"
     ensure_table(spark, hits_path, HITS_SCHEMA, ["day"])
     writer = (chunks.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: load_batch(df, bid, hits_path, quarantine, f"{root}/staging")))
+              .foreachBatch(lambda df, bid: load_batch(df, bid, hits_path, quarantine)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -19,6 +19,7 @@ CASES = [
     (social.count_keyword_posts, social_sql.COUNT_KEYWORD_POSTS_SQL),
     (social.user_timelines, social_sql.USER_TIMELINES_SQL),
     (social.home_timelines, social_sql.HOME_TIMELINES_SQL),
+    (social.follow_suggestions, social_sql.FOLLOW_SUGGESTIONS_SQL),
     (social.list_users, social_sql.LIST_USERS_SQL),
     (social.stale_post_counts, social_sql.STALE_POST_COUNTS_SQL),
     (social.apply_post_increments, social_sql.APPLY_POST_INCREMENTS_SQL),
