@@ -2,17 +2,17 @@
 
 Training labels come from a small lexicon of markers (the play and the poet named in
 any case, archaic pronouns and verb forms).  A logistic regression on hashed word
-counts learns from those labels, so it also scores posts by the words that travel
-with the markers.  Training and scoring are distributed Spark ML stages.
+counts learns from those labels with the markers themselves taken out of the text, so
+it has to learn the words that travel with them.  A post is flagged for a marker, or for
+a high score without one.  Training and scoring are distributed Spark ML stages.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +22,19 @@ STYLE_MARKERS = ["shakespeare", "hamlet", "to be or not", "thou", "thee", "thy",
 NUM_FEATURES = 1 << 16
 
 
+def _markers() -> str:
+    phrases = "|".join(m.replace(" ", r"\s+") for m in STYLE_MARKERS)
+    return rf"(?<![a-z])({phrases})(?![a-z])"
+
+
 def marker_label(text) -> F.Column:
     """1.0 when the lower-cased text holds a marker as a whole word or phrase."""
-    low = F.lower(F.coalesce(text, F.lit("")))
-    hits = [low.rlike(r"(^|[^a-z])" + m.replace(" ", r"\s+") + r"([^a-z]|$)") for m in STYLE_MARKERS]
-    return reduce(lambda a, b: a | b, hits).cast("double")
+    return F.lower(F.coalesce(text, F.lit(""))).rlike(_markers()).cast("double")
+
+
+def without_markers(text) -> F.Column:
+    """The lower-cased text with every marker taken out: all that the model may learn from."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _markers(), " ")
 
 
 def training_rows(posts: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def training_rows(posts: DataFrame) -> DataFrame:
 
 def style_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
+        RegexTokenizer(inputCol="_unmarked", outputCol="words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
@@ -51,20 +59,16 @@ def style_pipeline() -> Pipeline:
 
 
 def train(rows: DataFrame) -> PipelineModel:
-    return style_pipeline().fit(rows)
+    return style_pipeline().fit(rows.withColumn("_unmarked", without_markers(F.col("text"))))
 
 
-def flag_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """Posts with ``score`` (probability of the style) and ``flagged``."""
-    scored = model.transform(posts.withColumn("text", F.coalesce("text", F.lit(""))))
-    prob = F.element_at(_vector_to_array(F.col("probability")), 2)
+def flag_posts(model: PipelineModel, posts: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Posts with ``score`` (probability of the style by all words but the markers) and
+    ``flagged``: a marker, or a score of at least ``threshold``."""
+    scored = model.transform(posts.withColumn("_unmarked", without_markers(F.col("text"))))
+    prob = F.element_at(vector_to_array("probability"), 2)
     return (scored.select(*posts.columns, prob.alias("score"))
-            .withColumn("flagged", F.col("score") >= 0.5))
-
-
-def _vector_to_array(col):
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array(col)
+            .withColumn("flagged", (marker_label(F.col("text")) == 1.0) | (F.col("score") >= threshold)))
 
 
 def tag_styled_authors(users: DataFrame, flagged: DataFrame) -> DataFrame:
