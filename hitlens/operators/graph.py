@@ -40,15 +40,19 @@ def influence(follows: DataFrame, damping: float = 0.85, rel_tol: float = 1e-4,
     tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     # Edge weights 1/out(src) never change: fix them once, partitioned by src.
-    weighted = checkpointed(edges.join(out_deg, "src")
-                            .select("src", "dst", (1.0 / F.col("out")).alias("w")).repartition("src"))
-    hubs = checkpointed(heavy_keys(weighted, "src"))
+    # Edges of hubs are spread over all partitions and meet a broadcast of the hubs' ranks.
+    weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w"))
+    hubs = checkpointed(heavy_keys(edges, "src"))
+    of_hubs = checkpointed(weighted.join(F.broadcast(hubs), "src", "left_semi").repartition("src", "dst"))
+    of_others = checkpointed(weighted.join(F.broadcast(hubs), "src", "left_anti").repartition("src"))
     rank = checkpointed(nodes.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
                         .select("id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / n).alias("r")))
     dangling_mass = rank.where("dangling").agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        contrib = (skew_join(weighted, rank.select(F.col("id").alias("src"), "r"), "src", hubs)
+        ranks = rank.select(F.col("id").alias("src"), "r")
+        hub_ranks = F.broadcast(ranks.join(F.broadcast(hubs), "src", "left_semi"))
+        contrib = (of_hubs.join(hub_ranks, "src").unionByName(of_others.join(ranks, "src"))
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
         new = checkpointed(
             rank.select("id", "dangling", F.col("r").alias("old")).join(contrib, "id", "left")

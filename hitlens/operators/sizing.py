@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged
     (the planner then shuffles both sides, and adaptive execution may still switch)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def heavy_keys(df: DataFrame, key: str, max_keys: int = 1000) -> DataFrame:

@@ -26,9 +26,9 @@ def time_spent_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.time_spent_daily(read_table(spark, tables_dir, "activity_log"))
 
 
-def time_spent_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def time_spent_tsv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-user totals written as ``user<TAB>total`` text files."""
-    path = f"{run_dir(spark, 'time_spent_tsv')}/tsv"
+    path = f"{run_dir(spark, 'time_spent_tsv', out)}/tsv"
     logs.write_tsv(logs.time_spent(read_table(spark, tables_dir, "activity_log")), "user_id", "total", path)
     return spark.read.text(path)
 

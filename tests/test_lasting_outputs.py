@@ -74,3 +74,10 @@ def test_large_files_are_read_in_splits(spark, tmp_path):
         assert (hits.count(), rejects.count()) == (3000, 0)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_text_output_of_an_earlier_run_is_gone(spark, tables_dirs, tmp_path):
+    from hitlens.plans import logs
+    for tables_dir in tables_dirs:
+        got = logs.time_spent_tsv(spark, tables_dir, str(tmp_path)).count()
+        assert got == logs.time_spent(spark, tables_dir).count()

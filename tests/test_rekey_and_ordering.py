@@ -42,3 +42,13 @@ def test_numbering_is_gap_free_and_independent_of_partitions(spark):
             rows.sort()
             assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
             assert [v for _, v in rows] == sorted((v for _, v in rows), reverse=True)
+
+
+def test_rekey_job_rewrites_every_marked_line(spark, tables_dirs):
+    from hitlens.plans.logs import rekey_access_log
+    from hitlens.sources.tables import read_table
+    for tables_dir in tables_dirs:
+        lines = [r.value for r in read_table(spark, tables_dir, "access_log").collect() if r.value]
+        out = [r.value for r in rekey_access_log(spark, tables_dir).collect()]
+        assert len(out) == sum(PLACEHOLDER_SITE in x and x.count("\t") >= 2 for x in lines)
+        assert not any(PLACEHOLDER_SITE in x for x in out)

@@ -33,6 +33,7 @@ CASES = [
     (traffic.click_div_counts, sql.CLICK_DIV_COUNTS_SQL),
     (traffic.daily_site_summary, sql.DAILY_SITE_SUMMARY_SQL),
     (traffic.new_vs_returning_visitors, sql.NEW_VS_RETURNING_VISITORS_SQL),
+    (traffic.hit_quality_report, sql.HIT_QUALITY_REPORT_SQL),
     (traffic.load_hits, sql.LOAD_HITS_SQL),
     (traffic.scan_hits, sql.SCAN_HITS_SQL),
     (traffic.visitor_sessions, sql.VISITOR_SESSIONS_SQL),
