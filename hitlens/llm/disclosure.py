@@ -2,8 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  Words near
 them can reveal them too.  Over the whole corpus, the documents in which a term stands near
-a value and all documents with the term estimate P(value | term).  The information the term
-gives, as a share of the value's own information, is
+a value and all documents with the term estimate P(value | term), with one more document
+that has the value as often as any: a term seen once or twice counts, but for less than one
+seen often.  The information the term gives, as a share of the value's own information, is
 
     PMI(value; term) / IC(value) = 1 + log P(value | term) / IC(value),   IC = -log P(value)
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.sizing import heavy_keys, skew_join
+from ..operators.sizing import broadcast_if_small, heavy_keys, skew_join
 from ..session import Workspace
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -65,13 +66,14 @@ def personal_data(text: str) -> list[tuple[int, int, int]]:
 
 
 def nearby_terms(text: str, values: list[tuple[int, int, int]], reach: int) -> Iterator[tuple[str, str, int, int, int]]:
-    """(value, term, hash of the surroundings, start, end) of up to ``reach`` words on either
-    side of every value.  Terms are lower-case words outside all values."""
-    width = 40 * reach
+    """(value, term, hash of the value's first surroundings, start, end) of up to ``reach`` words
+    on either side of every value.  Terms are lower-case words outside all values."""
+    width, first = 40 * reach, {}
     for start, _, end in values:
         before = list(_WORD.finditer(text, max(0, start - width), start))[-reach:]
         after = list(_WORD.finditer(text, end, min(len(text), end + width)))[:reach]
-        around = zlib.crc32(" ".join(m.group() for m in (*before, *after)).encode("utf-8", "replace"))
+        words = " ".join(m.group() for m in (*before, *after))
+        around = first.setdefault(text[start:end].lower(), zlib.crc32(words.encode("utf-8", "replace")))
         for m in (*before, *after):
             if not any(a < m.end() and m.start() < b for a, _, b in values if abs(a - start) <= 2 * width):
                 yield text[start:end].lower(), m.group().lower(), around, m.start(), m.end()
@@ -129,30 +131,38 @@ def document_counts(docs: DataFrame, text_col: str = "text", most: int = 400_000
             .groupBy("term").agg(F.sum("docs").alias("docs")))
 
 
+def distinct_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every text once.  Only texts that occur repeatedly are shuffled."""
+    texts = docs.select(F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+    repeated = broadcast_if_small(texts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
+    return (texts.join(repeated, "hash", "left_anti")
+            .unionByName(texts.join(repeated, "hash", "left_semi").dropDuplicates(["hash"])).select("text"))
+
+
 def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 8,
-                threshold: float = 0.9, support: int = 3) -> DataFrame:
+                threshold: float = 0.9) -> DataFrame:
     """One row per input row: ``id_col``, text_hash and spans, an array of (start, kind, end)
     in code points with the kinds numbered as in ``KINDS``, by start, then kind.
 
     A term is reported next to a value when it gives at least ``threshold`` of the value's
-    information and stands near it in ``support`` different surroundings, so that copies of
-    one document are no evidence.  Null and empty texts have no spans.  Repeated rows each
-    count and get the same spans.
+    information.  Copies are no further evidence: equal texts count once, and so do texts with
+    the value in the same surroundings.  Null and empty texts have no spans.  Repeated rows get
+    the same spans.
     """
     work = Workspace(docs.sparkSession, "disclosure")
     source = docs.select(_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     scanned = work.keep(_scan(source, reach))
     near = scanned.select("key", F.explode("near").alias("n")).select("key", "n.*")
-    joint = (near.groupBy("value", "term", "around").agg(F.count_distinct("key").alias("docs"))
-             .groupBy("value", "term").agg(F.sum("docs").alias("joint"), F.count(F.lit(1)).alias("places"))
-             .where(F.col("places") >= support))
+    joint = (near.groupBy("value", "term", "around").agg(F.count_distinct("key.text").alias("docs"))
+             .groupBy("value", "term").agg(F.sum("docs").alias("joint"), F.count(F.lit(1)).alias("places")))
     joint = work.keep(joint.withColumn("hash", F.xxhash64("term")))
-    values = near.select("key", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    terms = work.keep(document_counts(docs, text_col).withColumnRenamed("term", "hash"))
+    values = near.select("value", "around").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    terms = work.keep(document_counts(distinct_texts(docs, text_col)).withColumnRenamed("term", "hash"))
     known = skew_join(joint, terms, "hash", heavy_keys(joint, "hash"))
-    total = max(scanned.count(), 2)
-    own = F.log2(F.lit(float(total)) / F.col("with_value"))
-    given = F.log2(F.least(F.col("joint") / F.col("docs"), F.lit(1.0)))
+    total = float(max(scanned.select("key.text").distinct().count(), 2))
+    own = F.log2(total / F.col("with_value"))
+    without = F.greatest(F.col("docs") - F.col("joint"), F.lit(0))
+    given = F.log2((F.col("places") + F.col("with_value") / total) / (without + F.col("places") + 1))
     telling = work.keep(skew_join(known, values, "value", heavy_keys(joint, "value"))
                         .where((own > 0) & (1 + given / own >= threshold))
                         .select(F.struct("value", "term").alias("pair")))

@@ -175,6 +175,25 @@ def test_personal_data_and_telling_terms(spark, nothing):
     assert disclosure.disclosures(nothing).count() == 0
 
 
+def test_terms_beside_rare_values(spark):
+    # Invented names and addresses: one address occurs twice, one once.
+    rows = [(0, "ask mirella at mq@mail.example.com for the map"), (1, "the bill of mirella goes to mq@mail.example.com today"),
+            (2, "only tobrin reads tb@mail.example.com at night")]
+    rows += [(i, "ask for the map and the bill today at night only he reads of it and goes to town") for i in range(3, 9)]
+    rows += [(i, f"the bill goes to town today only he reads at night and of it ask for the map {i}") for i in range(9, 3000)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == "ask <TERM> at <EMAIL> for the map"
+    assert clean[1] == "the bill of <TERM> goes to <EMAIL> today"
+    assert clean[2] == "only <TERM> reads <EMAIL> at night"
+    assert clean[3] == rows[3][1]
+
+
+def test_copies_are_counted_once(spark):
+    rows = [(i, t) for i, t in enumerate(["a b", "a b", "b c", None, None, "c"])]
+    texts = disclosure.distinct_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text or "" for r in texts.collect()) == ["", "a b", "b c", "c"]
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(60, 16))
