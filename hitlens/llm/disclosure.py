@@ -1,14 +1,15 @@
 """Personal data, and the terms that give it away.
 
-Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  Words near
-them can reveal them too.  Over the whole corpus, the documents in which a term stands near
-a value and all documents with the term estimate P(value | term), with one more document
-that has the value as often as any: a term seen once or twice counts, but for less than one
-seen often.  The information the term gives, as a share of the value's own information, is
+Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  Other words of
+a document can reveal them too.  Over the whole corpus, the documents with a term and a value
+and all documents with the term estimate P(value | term), with one more document that has the
+value as often as any: a term seen once or twice counts, but for less than one seen often.  The
+information the term gives, as a share of the value's own information, is
 
     PMI(value; term) / IC(value) = 1 + log P(value | term) / IC(value),   IC = -log P(value)
 
-Terms above a threshold are reported, and replaced by a general word, as the values are.
+Terms above a threshold are reported wherever they stand in a document with the value, and
+replaced by a general word, as the values are.
 """
 
 from __future__ import annotations
@@ -65,50 +66,90 @@ def personal_data(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def nearby_terms(text: str, values: list[tuple[int, int, int]], reach: int) -> Iterator[tuple[str, str, int, int, int]]:
-    """(value, term, hash of the value's first surroundings, start, end) of up to ``reach`` words
-    on either side of every value.  Terms are lower-case words outside all values."""
-    width, first = 40 * reach, {}
+def terms_outside(text: str, values: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(hash, start, end) of every word outside all values, which come by start."""
+    ahead, last = 0, 0
+    for m in _WORD.finditer(text):
+        while ahead < len(values) and values[ahead][0] < m.end():
+            last = max(last, values[ahead][2])
+            ahead += 1
+        if m.start() >= last:
+            yield _hash(m.group().lower()), m.start(), m.end()
+
+
+def surroundings(text: str, values: list[tuple[int, int, int]], reach: int = 8) -> dict[str, int]:
+    """Every value, in lower case, with a hash of up to ``reach`` words on either side of its
+    first place.  Copies of a document share it even where they differ elsewhere."""
+    width, found = 40 * reach, {}
     for start, _, end in values:
-        before = list(_WORD.finditer(text, max(0, start - width), start))[-reach:]
-        after = list(_WORD.finditer(text, end, min(len(text), end + width)))[:reach]
-        words = " ".join(m.group() for m in (*before, *after))
-        around = first.setdefault(text[start:end].lower(), zlib.crc32(words.encode("utf-8", "replace")))
-        for m in (*before, *after):
-            if not any(a < m.end() and m.start() < b for a, _, b in values if abs(a - start) <= 2 * width):
-                yield text[start:end].lower(), m.group().lower(), around, m.start(), m.end()
+        if (value := text[start:end].lower()) not in found:
+            words = _WORD.findall(text[max(0, start - width):start])[-reach:] + _WORD.findall(text[end:end + width])[:reach]
+            found[value] = zlib.crc32(" ".join(words).encode("utf-8", "replace"))
+    return found
+
+
+def _hash(term: str) -> int:
+    """As Spark's xxhash64 of the string."""
+    digest = xxhash.xxh64_intdigest(term, 42)
+    return digest - (digest >> 63 << 64)
 
 
 def _key(id_col: str, text_col: str):
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
 
 
-def _scan(docs: DataFrame, reach: int) -> DataFrame:
-    """Values of every text and the terms near them."""
-    near = T.StructType([T.StructField("value", T.StringType()), T.StructField("term", T.StringType()),
-                         T.StructField("around", T.LongType()), T.StructField("start", T.IntegerType()),
-                         T.StructField("end", T.IntegerType())])
-    schema = T.StructType([docs.schema["key"], T.StructField("spans", T.ArrayType(SPAN)),
-                           T.StructField("near", T.ArrayType(near))])
+def _scan(docs: DataFrame) -> DataFrame:
+    """Values of every text; for texts that have some also the text, and its values with their
+    surroundings."""
+    schema = T.StructType([docs.schema["key"], T.StructField("spans", T.ArrayType(SPAN)), T.StructField("text", T.StringType()),
+                           T.StructField("values", T.MapType(T.StringType(), T.LongType()))])
     span_type = pa.list_(pa.struct([(f.name, pa.int32()) for f in SPAN]))
-    near_type = pa.list_(pa.struct([("value", pa.string()), ("term", pa.string()), ("around", pa.int64()),
-                                    ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, terms = [], []
+            spans, texts, values = [], [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 found = personal_data(text)
                 spans.append([dict(zip(("start", "kind", "end"), s)) for s in found])
-                terms.append([dict(zip(("value", "term", "around", "start", "end"), t))
-                              for t in nearby_terms(text, found, reach)])
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(spans, span_type), pa.array(terms, near_type)],
-                                             schema.names)
+                texts.append(text if found else None)
+                values.append(list(surroundings(text, found).items()))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(spans, span_type), pa.array(texts, pa.string()),
+                                              pa.array(values, pa.map_(pa.string(), pa.int64()))], schema.names)
 
     return docs.mapInArrow(scan, schema)
 
 
+def _terms(texts: DataFrame) -> DataFrame:
+    """(hash, most, term) of every text and each different term outside its values."""
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hash, most, text in zip(*(batch.column(c) for c in ("hash", "most", "text"))):
+                found = list({t for t, _, _ in terms_outside(text.as_py(), personal_data(text.as_py()))})
+                yield pa.RecordBatch.from_arrays([pa.array([hash.as_py()] * len(found), pa.int64()),
+                                                  pa.array([most.as_py()] * len(found), pa.float64()),
+                                                  pa.array(found, pa.int64())], ["hash", "most", "term"])
+
+    return texts.select("hash", "most", "text").mapInArrow(terms, "hash long, most double, term long")
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """(hash, added): the spans of all places of each text's ``telling`` terms."""
+    kind, span_type = KINDS.index("term"), pa.list_(pa.struct([(f.name, pa.int32()) for f in SPAN]))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            added = []
+            for text, telling in zip(batch.column("text"), batch.column("telling")):
+                text, telling = text.as_py(), set(telling.as_py())
+                added.append([{"start": a, "kind": kind, "end": b} for t, a, b in terms_outside(text, personal_data(text))
+                              if t in telling])
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(added, span_type)], ["hash", "added"])
+
+    return texts.select("hash", "text", "telling").mapInArrow(
+        places, T.StructType([T.StructField("hash", T.LongType()), T.StructField("added", T.ArrayType(SPAN))]))
+
+
 def document_counts(docs: DataFrame, text_col: str = "text", most: int = 400_000) -> DataFrame:
     """Number of documents with each lower-case word, over whole texts: (term, docs), the
     term as a 64-bit hash.  Tasks add up their own documents first, ``most`` words at a time."""
@@ -139,40 +180,49 @@ def distinct_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .unionByName(texts.join(repeated, "hash", "left_semi").dropDuplicates(["hash"])).select("text"))
 
 
-def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 8,
-                threshold: float = 0.9) -> DataFrame:
+def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9) -> DataFrame:
     """One row per input row: ``id_col``, text_hash and spans, an array of (start, kind, end)
     in code points with the kinds numbered as in ``KINDS``, by start, then kind.
 
-    A term is reported next to a value when it gives at least ``threshold`` of the value's
-    information.  Copies are no further evidence: equal texts count once, and so do texts with
-    the value in the same surroundings.  Null and empty texts have no spans.  Repeated rows get
-    the same spans.
+    A term is reported at all its places in a document when it gives at least ``threshold`` of
+    the information of a value there.  Copies are no further evidence: equal texts count once,
+    and so do texts with the value in the same surroundings.  Null and empty texts have no
+    spans.  Repeated rows get the same spans.
     """
     work = Workspace(docs.sparkSession, "disclosure")
     source = docs.select(_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    scanned = work.keep(_scan(source, reach))
-    near = scanned.select("key", F.explode("near").alias("n")).select("key", "n.*")
-    joint = (near.groupBy("value", "term", "around").agg(F.count_distinct("key.text").alias("docs"))
-             .groupBy("value", "term").agg(F.sum("docs").alias("joint"), F.count(F.lit(1)).alias("places")))
-    joint = work.keep(joint.withColumn("hash", F.xxhash64("term")))
-    values = near.select("value", "around").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    terms = work.keep(document_counts(distinct_texts(docs, text_col)).withColumnRenamed("term", "hash"))
-    known = skew_join(joint, terms, "hash", heavy_keys(joint, "hash"))
+    scanned = work.keep(_scan(source))
     total = float(max(scanned.select("key.text").distinct().count(), 2))
-    own = F.log2(total / F.col("with_value"))
-    without = F.greatest(F.col("docs") - F.col("joint"), F.lit(0))
-    given = F.log2((F.col("places") + F.col("with_value") / total) / (without + F.col("places") + 1))
-    telling = work.keep(skew_join(known, values, "value", heavy_keys(joint, "value"))
-                        .where((own > 0) & (1 + given / own >= threshold))
-                        .select(F.struct("value", "term").alias("pair")))
-    near = near.withColumn("pair", F.struct("value", "term"))
-    added = (skew_join(near, telling, "pair", heavy_keys(near, "pair")).groupBy("key")
-             .agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("added")))
+    texts = work.keep(scanned.where("text is not null").select(F.col("key.text").alias("hash"), "text", "values")
+                      .dropDuplicates(["hash"]))
+    held = work.keep(texts.select("hash", F.explode("values").alias("value", "around")))
+    values = (held.groupBy("value", "around").agg(F.count(F.lit(1)).alias("texts"))
+              .groupBy("value").agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("seen")))
+    # A term in more than ``most`` documents can't give enough of the value, however often they meet.
+    share = F.col("seen") / total
+    values = values.withColumn("most", (F.col("seen") + share) / F.pow(share, 1 - threshold) + F.col("texts") - F.col("seen"))
+    held = work.keep(skew_join(held, values, "value", heavy_keys(held, "value")))
+    terms = _terms(texts.join(held.groupBy("hash").agg(F.max("most").alias("most")), "hash"))
+    terms = work.keep(terms)
+    counts = work.keep(document_counts(distinct_texts(docs, text_col)))
+    rare = work.keep(skew_join(terms, counts, "term", heavy_keys(terms, "term")).where("docs <= most").drop("most"))
+    pairs = work.keep(rare.join(held, "hash").where("docs <= most").withColumn("pair", F.struct("value", "term")))
+    joint = (pairs.groupBy("pair", "around").agg(F.count(F.lit(1)).alias("texts"), F.first("docs").alias("docs"), F.first("seen").alias("seen"))
+             .groupBy("pair").agg(F.sum("texts").alias("joint"), F.count(F.lit(1)).alias("places"),
+                                  F.first("docs").alias("docs"), F.first("seen").alias("seen")))
+    own = F.log2(total / F.col("seen"))
+    given = F.log2((F.col("places") + F.col("seen") / total) / (F.col("docs") - F.col("joint") + F.col("places") + 1))
+    telling = work.keep(joint.where((own > 0) & (1 + given / own >= threshold)).select("pair"))
+    found = (skew_join(pairs.select("hash", "pair"), telling, "pair", heavy_keys(pairs, "pair"))
+             .groupBy("hash").agg(F.collect_set("pair.term").alias("telling")))
+    added = work.keep(_places(texts.join(found, "hash")))
+    spans = scanned.select("key", "spans", F.col("key.text").alias("hash"))
     none = F.array().cast(T.ArrayType(SPAN))
-    return (scanned.select("key", "spans").join(added, "key", "left")
-            .select(F.col("key.id").alias(id_col), F.col("key.text").alias("text_hash"),
-                    F.array_sort(F.concat("spans", F.coalesce("added", none))).alias("spans")))
+    plain = spans.where(F.size("spans") == 0)
+    marked = spans.where(F.size("spans") > 0)
+    marked = (skew_join(marked, added, "hash", heavy_keys(marked, "hash"), "left")
+              .withColumn("spans", F.array_sort(F.concat("spans", F.coalesce("added", none)))).drop("added"))
+    return plain.unionByName(marked).select(F.col("key.id").alias(id_col), F.col("hash").alias("text_hash"), "spans")
 
 
 def written_out(spans: Column) -> Column:

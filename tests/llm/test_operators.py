@@ -188,6 +188,16 @@ def test_terms_beside_rare_values(spark):
     assert clean[3] == rows[3][1]
 
 
+def test_telling_terms_are_hidden_in_whole_texts(spark):
+    # An invented letter: the name that gives the address away stands far from it, and twice.
+    far = "and so it goes on for the whole of the day " * 30
+    rows = [(0, f"Dear Mirella, {far}mq@mail.example.com {far}Mirella")]
+    rows += [(i, f"dear all, {far}{i}") for i in range(1, 3000)]
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == f"Dear <TERM>, {far}<EMAIL> {far}<TERM>"
+    assert clean[1] == rows[1][1]
+
+
 def test_copies_are_counted_once(spark):
     rows = [(i, t) for i, t in enumerate(["a b", "a b", "b c", None, None, "c"])]
     texts = disclosure.distinct_texts(spark.createDataFrame(rows, "doc_id long, text string"))
