@@ -31,9 +31,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group with nearly the same shingles."""
-    kept = near_duplicates(docs, shingle=3, radius=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group with nearly the same shingles, and all without an id."""
+    known = docs.where("doc_id is not null")
+    kept = near_duplicates(known, shingle=3, radius=2).where("doc_id = component_id").select("doc_id").distinct()
+    return known.join(kept, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

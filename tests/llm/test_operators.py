@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hitlens.llm import (binary_codes, byte_bpe, compression_quality, covering_simhash, disclosure, exact_dedup,
                          language_crf, quote_threads, sequence_packing, uniform_shards)
 from hitlens.llm.text_chunks import SPLIT_PATTERN
@@ -84,6 +85,12 @@ def test_simhash_links_equal_brute_force(spark, docs, nothing):
     assert covering_simhash.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_keep_texts_without_id(spark):
+    rows = [(None, TEXTS[3]), (None, "one two three four"), (1, TEXTS[6]), (2, TEXTS[6])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[2]], key=str)
+
+
 def test_bpe_equals_tiktoken_and_round_trips(docs, nothing):
     import tiktoken
 
