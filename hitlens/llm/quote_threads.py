@@ -26,11 +26,17 @@ def lines_of(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parsed)
 
 
-def passage(lines: Column, level: int) -> Column:
+def passage(lines: Column, level: int | Column) -> Column:
     """The text at one quote level, its line breaks kept."""
     return F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["line"]), "\n")
 
 
+def quotes(lines: Column) -> Column:
+    """Array of (level, text) of all quoted passages, the nearest level first."""
+    levels = F.array_sort(F.array_distinct(F.filter(lines["level"], lambda n: n > 0)))
+    return F.transform(levels, lambda n: F.struct(n.alias("level"), passage(lines, n).alias("text")))
+
+
 def fold(text: Column) -> Column:
     """Case, white space and the place of line breaks don't matter for a match."""
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
@@ -42,20 +48,27 @@ def _mark(text: Column) -> Column:
 
 
 def _keys(least: int) -> tuple[Column, Column]:
-    """Keys a message can be found by, and (rank, key) pairs of those its quote asks for."""
-    def lines(text: str) -> Column:
+    """Keys a message can be found by, and (rank, key) pairs of those its quotes ask for."""
+    def lines(text: Column) -> Column:
         long = F.filter(F.split(text, "\n"), lambda x: F.length(fold(x)) >= least)
         return F.transform(long, lambda x: F.struct(F.length(fold(x)).alias("n"), F.sha2(fold(x), 256).alias("line")))
 
-    own, said, before = _mark(F.col("body")), _mark(F.col("_quote")), _mark(F.col("_quote_before"))
+    def said(level: int | Column) -> Column:
+        return _mark(F.get(F.filter("_quotes", lambda x: x["level"] == level), F.lit(0))["text"])
 
     def key(kind: str, *marks: Column) -> Column:
         return F.unhex(F.sha2(F.concat(F.lit(kind), *marks), 256))
 
-    offered = F.concat(F.array(key("context", own, said), key("text", own)),
-                       F.transform(F.array_distinct(lines("body")["line"]), lambda x: key("line", x)))
-    asked = [key("context", said, before), key("text", said), key("line", F.array_max(lines("_quote"))["line"])]
-    return offered, F.array(*[F.struct(F.lit(rank).alias("rank"), k.alias("key")) for rank, k in enumerate(asked)])
+    def asked(quote: Column) -> Column:
+        text = _mark(quote["text"])
+        keys = [key("context", text, said(quote["level"] + 1)), key("text", text),
+                key("line", F.array_max(lines(quote["text"]))["line"])]
+        return F.array(*[F.struct((quote["level"] * len(keys) + n).alias("rank"), k.alias("key")) for n, k in enumerate(keys)])
+
+    own = _mark(F.col("body"))
+    offered = F.concat(F.array(key("context", own, said(1)), key("text", own)),
+                       F.transform(F.array_distinct(lines(F.col("body"))["line"]), lambda x: key("line", x)))
+    return offered, F.flatten(F.transform("_quotes", asked))
 
 
 def _links(work: Workspace, parsed: DataFrame, id_col: str, order_col: str, least: int) -> DataFrame:
@@ -66,12 +79,12 @@ def _links(work: Workspace, parsed: DataFrame, id_col: str, order_col: str, leas
                       .groupBy("key").agg(F.min("place").alias("found")))
     asks = work.keep(parsed.select(place, F.explode(F.filter(asked, lambda x: x["key"].isNotNull())).alias("ask"))
                      .select("place", "ask.*"))
-    answers = spread_join(asks, found, "key", asks.count()).select("place", "rank", "found")
-    by_rank = [F.min(F.when(F.col("rank") == rank, F.col("found"))).alias(f"found{rank}") for rank in range(3)]
-    best = F.coalesce(*[F.when(F.col(f"found{rank}") < F.col("place"), F.col(f"found{rank}.id")) for rank in range(3)])
+    answers = spread_join(asks, found, "key", asks.count()).where("found < place").select(
+        "place", F.struct("rank", "found").alias("answer"))
+    earlier = F.filter("answers", lambda x: x["found"] < F.col("place"))
     return (answers.unionByName(parsed.select(place), allowMissingColumns=True)
-            .groupBy(F.col("place.id").alias("id")).agg(F.min("place").alias("place"), *by_rank)
-            .select("id", best.alias("reply_to")))
+            .groupBy(F.col("place.id").alias("id")).agg(F.min("place").alias("place"), F.collect_set("answer").alias("answers"))
+            .select("id", F.array_min(earlier)["found"]["id"].alias("reply_to")))
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
@@ -82,7 +95,8 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     A quote matches, in this order: a message with the same own text that itself quotes the
     same passage one level down; one with the same own text; one that has the longest quoted
-    line, of ``least`` characters or more, as a line of its own.  Among equal matches the
+    line, of ``least`` characters or more, as a line of its own.  Where none matches, the next
+    level of the quotes is tried, so a reply to a lost message joins what that one answered.  Among equal matches the
     earliest by ``order_col`` (null first), then id, is taken, and only one before the reply.
 
     Sorted by conversation_id, turn and ``order_col`` the rows read in reply order.  Null and
@@ -92,8 +106,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     """
     work = Workspace(messages.sparkSession, "quotes")
     parsed = (messages.drop("conversation_id", "turn", "reply_to", "body").withColumn("_lines", lines_of(F.col(text_col)))
-              .withColumns({"body": passage(F.col("_lines"), 0), "_quote": passage(F.col("_lines"), 1),
-                            "_quote_before": passage(F.col("_lines"), 2)}).drop("_lines"))
+              .withColumns({"body": passage(F.col("_lines"), 0), "_quotes": quotes(F.col("_lines"))}).drop("_lines"))
     parsed = work.keep(parsed)
     known = parsed.where(F.col(id_col).isNotNull())
     back = work.keep(_links(work, known, id_col, order_col, least).select(
@@ -107,4 +120,4 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
         back = work.keep(back.where("done").unionByName(moved))
     places = back.select(F.col("id").alias(id_col), F.col("to").alias("conversation_id"), F.col("steps").alias("turn"), "reply_to")
     return (known.join(places, id_col).unionByName(parsed.where(F.col(id_col).isNull()), allowMissingColumns=True)
-            .drop("_quote", "_quote_before"))
+            .drop("_quotes"))

@@ -237,6 +237,15 @@ def test_quotes_link_replies(spark):
     assert got[3].body == "Good."
 
 
+def test_quotes_of_lost_messages(spark):
+    # Invented mails: what 2, 3 and 4 answer is blank or was never kept, but deeper quotes are known.
+    rows = [(1, 1, "Is the bridge open?"), (2, 2, "Good.\n> It is, I was told.\n> > Is the bridge open?"),
+            (3, 3, "Thanks.\n> \n>> Is the bridge open?"), (4, 4, "Well.\n> Lost.\n>> Lost too.\n>>> Is the bridge open?"),
+            (5, 5, "Fine.\n> Good.\n>> It is, I was told.\n>>> Is the bridge open?")]
+    got = quote_threads.conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.reply_to) for r in got} == {1: (1, None), 2: (1, 1), 3: (1, 1), 4: (1, 1), 5: (1, 2)}
+
+
 def test_quotes_with_odd_rows(spark):
     # Invented mails: a repeated id, rows without an id or a time, a clashing column, and a long thread.
     said = "This very sentence is said by everyone."
