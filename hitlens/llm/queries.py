@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, compression_quality, disclosure, language_crf, sequence_packing
+from . import byte_bpe, compression_quality, disclosure, language_crf, sequence_packing, toxicity
 from .binary_codes import near_vectors
+from .centroid_clusters import centroid_clusters
 from .covering_simhash import near_duplicates
 from .exact_dedup import exact_duplicates
 from .uniform_shards import uniform_shards
@@ -99,3 +100,17 @@ def packed_documents(spark: SparkSession, tables_dir: str, capacity: int = 1024)
                                            with_ids=False)
     return sequence_packing.packed(pieces, capacity).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings, after five rounds."""
+    return centroid_clusters(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), clusters=40, rounds=5, seed=2)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; one fifth is held out from learning."""
+    docs = _documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(_fold(5) != 0)
+    model = toxicity.fit_toxicity(docs, labels)
+    return toxicity.with_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
