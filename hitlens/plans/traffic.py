@@ -74,27 +74,28 @@ def daily_city_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """All four metrics from one read of hits, written by (metric, day)."""
+    """All four metrics from one read of hits, written by (metric, day).  In a folder used
+    before, all metrics of the computed days are replaced and other days stay."""
     path = f"{run_dir(spark, 'daily_report', out)}/daily_report"
-    store.write_report(reports.daily_report(_stored(spark, tables_dir), _blocks(spark, tables_dir)), path)
+    days = with_day(read_table(spark, tables_dir, "hits").select("ts")) if out else None
+    store.write_report(reports.daily_report(_stored(spark, tables_dir), _blocks(spark, tables_dir)), path, days)
     return store.read_report(spark, path)
 
 
-def _report_table(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """Build and store the daily report, then hand back the stored table."""
-    path = f"{run_dir(spark, job)}/daily_report"
-    store.write_report(reports.daily_report(_stored(spark, tables_dir), _blocks(spark, tables_dir)), path)
-    return store.read_report(spark, path)
+def _report_table(spark: SparkSession, tables_dir: str, job: str, report_path: str | None) -> DataFrame:
+    """The daily report stored at ``report_path``; without one, it is built and stored first."""
+    return store.read_report(spark, report_path) if report_path else daily_report(spark, tables_dir, run_dir(spark, job))
 
 
-def wide_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.wide_report(_report_table(spark, tables_dir, "wide_daily_report"))
+def wide_daily_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """One row per site and day, from the stored daily report at ``report_path`` if given."""
+    return reports.wide_report(_report_table(spark, tables_dir, "wide_daily_report", report_path))
 
 
-def period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Week, month, quarter and half-year rollups read from the stored daily report,
-    written as one table partitioned by grain."""
-    rolled = reports.period_report(_report_table(spark, tables_dir, "period_report"))
+def period_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Week, month, quarter and half-year rollups of the stored daily report (at
+    ``report_path`` if given), written as one table partitioned by grain."""
+    rolled = reports.period_report(_report_table(spark, tables_dir, "period_report", report_path))
     path = f"{run_dir(spark, 'period_report')}/period_report"
     rolled.write.mode("overwrite").partitionBy("grain").parquet(path)
     return (spark.read.parquet(path)
@@ -200,10 +201,11 @@ def new_vs_returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def load_hits(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Store hits: one per site and millisecond, time keys added, written by day."""
+    """Store hits: one per site and millisecond (the highest ``seq``, hits stored earlier at
+    ``out`` included), time keys added, written by day."""
     path = f"{run_dir(spark, 'load_hits', out)}/hits"
-    keyed = with_time_keys(stored_hits(read_table(spark, tables_dir, "hits")))
-    store.write_hits(keyed, path)
+    hits = read_table(spark, tables_dir, "hits")
+    store.merge_hits(with_time_keys(stored_hits(hits)), path, store.STORED_HITS_SCHEMA, with_day(hits.select("ts")), by_seq=True)
     return store.read_hits(spark, path).select(
         "seq", "app_id", "ts", "ip", "page", "data_type", "click_div", "header", "user_agent",
         "referrer", "day", "bucket", "offset_ms", "legacy_day")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.dedup import latest_per_key
+from ..session import Workspace
 from .tables import SCHEMAS
 
 REPORT_SCHEMA = T.StructType([
@@ -42,6 +44,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str] = ()) -> None:
+    """Create an empty Parquet table at ``path`` unless one is already there."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
+
+
 def of_partitions(table: DataFrame, column: str, rows: DataFrame, most: int = 4000) -> DataFrame:
     """The rows of ``table`` whose partition ``column`` has a value that occurs in ``rows``.
 
@@ -80,6 +90,43 @@ def write_hits(stored: DataFrame, path: str) -> None:
     write_partitioned(stored, path, ["day"], ["app_id", "ts"])
 
 
+def merge_hits(new_hits: DataFrame, path: str, schema: T.StructType, days: DataFrame, by_seq: bool = False) -> None:
+    """Add ``new_hits`` (one per site and millisecond, on no other than ``days``) to the hits
+    stored at ``path``, a table that need not exist yet.
+
+    Where a site and millisecond is already stored, the new hit wins, or with ``by_seq`` the
+    one with the higher ``seq``.  All other hits stay, those of the same days included: merged
+    days are written aside first, and then only their partitions are replaced.
+    """
+    spark, new_hits = new_hits.sparkSession, new_hits.select(*schema.names)
+    ensure_table(spark, path, schema, ["day"])
+    stored = of_partitions(spark.read.schema(schema).parquet(path), "day", days)
+    if stored.isEmpty():
+        write_hits(new_hits, path)
+        return
+    work = Workspace(spark, "merge-hits")
+    new_hits = work.keep(new_hits)
+    if by_seq:
+        merged = latest_per_key(stored.unionByName(new_hits), ["app_id", "ts"], ["seq"])
+    else:
+        merged = new_hits.unionByName(stored.join(new_hits.select("app_id", "ts"), ["app_id", "ts"], "left_anti"))
+    write_hits(work.keep(merged), path)
+    work.drop()
+
+
+def add_rejects(rejects: DataFrame, path: str) -> None:
+    """Quarantine the rejected records of one batch beside those of other batches.
+
+    The batch's folder is named after its rejects, so the same batch again replaces its own.
+    """
+    spark = rejects.sparkSession
+    mark = F.xxhash64(*rejects.columns).cast("decimal(20,0)")
+    found = rejects.agg(F.count(F.lit(1)).alias("n"), F.sum(mark).alias("marks")).first()
+    ensure_table(spark, path, T.StructType([*rejects.schema, T.StructField("batch", T.StringType())]), ["batch"])
+    if found.n:
+        rejects.write.mode("overwrite").parquet(f"{path}/batch=r{found.n}_{found.marks}")
+
+
 def read_hits(spark: SparkSession, path: str, schema: T.StructType = STORED_HITS_SCHEMA,
               app_ids: Sequence[str] | None = None, first_day: date | None = None,
               last_day: date | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources import store
-from .sources import ensure_table
 
 BUCKETS = 256
 INDEX_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
@@ -37,7 +36,7 @@ def append_new_followers(batch: DataFrame, index_path: str) -> None:
 
 def maintain_followers(edges: DataFrame, index_path: str, checkpoint: str, trigger: dict | None = None):
     """Start the stream; returns the running ``StreamingQuery``."""
-    ensure_table(edges.sparkSession, index_path, INDEX_SCHEMA, ["bucket"])
+    store.ensure_table(edges.sparkSession, index_path, INDEX_SCHEMA, ["bucket"])
     writer = (edges.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, _: append_new_followers(df, index_path)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from ..operators.dedup import latest_per_key, with_day
 from ..session import Workspace
 from ..sources import store
-from .sources import ensure_table, stream_id
+from .sources import stream_id
 
 PLACE = ["stream", "batch_id", "day"]
 _PLACE_FIELDS = [T.StructField("stream", T.StringType()), T.StructField("batch_id", T.LongType()),
@@ -59,8 +59,8 @@ def merge_batch(batch: DataFrame, batch_id: int, state_root: str, stream: str) -
 def maintain_page_report(hits: DataFrame, state_root: str, checkpoint: str, trigger: dict | None = None):
     """Start the stream over ``hits`` rows; tables live under ``state_root``."""
     spark = hits.sparkSession
-    ensure_table(spark, f"{state_root}/winners", WINNER_SCHEMA, PLACE)
-    ensure_table(spark, f"{state_root}/page_changes", CHANGE_SCHEMA, PLACE)
+    store.ensure_table(spark, f"{state_root}/winners", WINNER_SCHEMA, PLACE)
+    store.ensure_table(spark, f"{state_root}/page_changes", CHANGE_SCHEMA, PLACE)
     stream = stream_id(spark, checkpoint)
     writer = (hits.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, state_root, stream)))

@@ -1,7 +1,7 @@
 """Load collector XML continuously as chunks arrive.
 
 Each micro-batch cuts and parses its chunks, writes its rejects to the quarantine
-under its batch id, and merges its hits into the stored hits of the days it touches:
+under the ids of the stream and the batch (a new checkpoint means a new stream), and merges its hits into the stored hits of the days it touches:
 per (app_id, ts) the greatest record by the remaining columns wins.  That choice is
 associative and ignores repeats, so batch boundaries, chunks delivered twice and
 replays after a restart all leave the same table.
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..session import Workspace
 from ..sources import store, xml
 from ..sources.tables import SCHEMAS
-from .sources import ensure_table
+from .sources import stream_id
 
 HITS_SCHEMA = T.StructType([T.StructField(c, T.TimestampType() if c == "ts" else T.StringType())
                             for c in xml.HIT_COLUMNS] + [T.StructField("day", T.DateType())])
@@ -24,12 +24,12 @@ REJECT_SCHEMA = T.StructType([T.StructField("chunk_id", T.LongType()), T.StructF
                               T.StructField("record", T.StringType())])
 
 
-def load_batch(batch: DataFrame, batch_id: int, hits_path: str, quarantine_path: str) -> None:
+def load_batch(batch: DataFrame, batch_id: int, hits_path: str, quarantine_path: str, stream: str) -> None:
     spark = batch.sparkSession
     work = Workspace(spark, "xml-stream")
     parsed = work.keep(xml.parse_records(xml.cut_records(batch)))
     (parsed.where(F.col("rejected")).select("chunk_id", "record_no", "record")
-     .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
+     .write.mode("overwrite").parquet(f"{quarantine_path}/stream={stream}/batch={batch_id}"))
     arrived = work.keep(xml.one_per_millisecond(parsed.where(~F.col("rejected"))))
     current = store.of_partitions(spark.read.schema(HITS_SCHEMA).parquet(hits_path), "day", arrived)
     merged = xml.one_per_millisecond(current.select(*xml.HIT_COLUMNS).unionByName(arrived.select(*xml.HIT_COLUMNS)))
@@ -40,9 +40,10 @@ def load_batch(batch: DataFrame, batch_id: int, hits_path: str, quarantine_path:
 def load_xml_stream(chunks: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
     spark = chunks.sparkSession
     hits_path, quarantine = f"{root}/hits", f"{root}/quarantine"
-    ensure_table(spark, hits_path, HITS_SCHEMA, ["day"])
+    store.ensure_table(spark, hits_path, HITS_SCHEMA, ["day"])
+    stream = stream_id(spark, checkpoint)
     writer = (chunks.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: load_batch(df, bid, hits_path, quarantine)))
+              .foreachBatch(lambda df, bid: load_batch(df, bid, hits_path, quarantine, stream)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -53,7 +54,7 @@ def read_loaded_hits(spark, root: str) -> DataFrame:
 def read_quarantine(spark, root: str) -> DataFrame:
     """Rejected records; a chunk delivered twice is listed once."""
     return (spark.read.schema(REJECT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/quarantine")
-            .dropDuplicates(["chunk_id", "record_no"]).select("chunk_id", "record"))
+            .distinct().select("chunk_id", "record"))
 
 
 CHUNK_SCHEMA = SCHEMAS["hit_xml"]

@@ -81,3 +81,82 @@ def test_text_output_of_an_earlier_run_is_gone(spark, tables_dirs, tmp_path):
     for tables_dir in tables_dirs:
         got = logs.time_spent_tsv(spark, tables_dir, str(tmp_path)).count()
         assert got == logs.time_spent(spark, tables_dir).count()
+
+
+def _batches(spark):
+    """Made-up batches of one day: the second replaces one hit and adds one, each has a reject."""
+    return [_chunks(spark, (1, 5, "/a", "1.2.3.4"), (1, 6, "/b", ""), (1, "x", "/r", "")),
+            _chunks(spark, (1, 6, "/c", ""), (2, 7, "/d", ""), (1, "y", "/r", ""))]
+
+
+def test_later_batches_keep_earlier_hits_and_rejects(spark, tmp_path):
+    hits, rejects = f"{tmp_path}/hits", f"{tmp_path}/rejects"
+    for chunks in _batches(spark):
+        for _ in range(2):
+            ingest.load_xml_batch(chunks, hits, rejects)
+    assert _rows(ingest.read_loaded(spark, hits).select("app_id", "page")) == [("1", "/a"), ("1", "/c"), ("2", "/d")]
+    times = [r.record.split("timeCollected>")[1][0] for r in spark.read.parquet(rejects).collect()]
+    assert sorted(times) == ["x", "y"]
+
+
+def test_later_collector_folders_keep_earlier_hits(spark, tmp_path):
+    for n, chunks in enumerate(_batches(spark)):
+        chunks.select("body").write.text(f"{tmp_path}/in{n}")
+        for _ in range(2):
+            hits = ingest.load_collector_folder(spark, f"{tmp_path}/in{n}", f"{tmp_path}/hits", f"{tmp_path}/rejects")
+    assert _rows(hits.select("app_id", "page")) == [("1", "/a"), ("1", "/c"), ("2", "/d")]
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == 2
+
+
+def test_new_stream_over_kept_tables_keeps_hits_and_rejects(spark, tmp_path):
+    from hitlens.streaming import sources, xml_load
+    for n, chunks in enumerate(_batches(spark)):
+        chunks.withColumn("file_name", F.lit("f")).write.parquet(f"{tmp_path}/in{n}")
+        stream = sources.parquet_stream(spark, f"{tmp_path}/in{n}", xml_load.CHUNK_SCHEMA)
+        xml_load.load_xml_stream(stream, f"{tmp_path}/lake", f"{tmp_path}/checkpoint{n}").awaitTermination()
+    assert xml_load.read_loaded_hits(spark, f"{tmp_path}/lake").count() == 3
+    assert xml_load.read_quarantine(spark, f"{tmp_path}/lake").count() == 2
+
+
+def _hits_table(spark, folder, *rows):
+    table = spark.createDataFrame(rows, "seq long, app_id string, ms long, ip string, page string").withColumn("ts", F.timestamp_millis("ms"))
+    for name in ("data_type", "click_div", "header", "user_agent", "referrer"):
+        table = table.withColumn(name, F.lit(""))
+    table.drop("ms").write.parquet(f"{folder}/hits.parquet")
+    spark.createDataFrame([(1, 2, 3, 7)], "a int, b int, c int, city_id int").write.parquet(f"{folder}/ip_blocks.parquet")
+
+
+def test_jobs_over_hits_run_again_with_other_hits(spark, tmp_path):
+    """Made-up hits of one day: the second table has no city, and a newer and an older copy."""
+    _hits_table(spark, f"{tmp_path}/one", (1, "1", 5, "1.2.3.4", "/a"), (9, "1", 6, "", "/b"))
+    _hits_table(spark, f"{tmp_path}/two", (2, "1", 5, "", "/c"), (3, "1", 6, "", "/d"), (4, "2", 7, "", "/e"))
+    for tables in ("one", "two"):
+        stored = traffic.load_hits(spark, f"{tmp_path}/{tables}", f"{tmp_path}/lake")
+        report = traffic.daily_report(spark, f"{tmp_path}/{tables}", f"{tmp_path}/reports")
+    assert _rows(stored.select("app_id", "page")) == [("1", "/b"), ("1", "/c"), ("2", "/e")]
+    assert _rows(report) == _rows(traffic.daily_report(spark, f"{tmp_path}/two"))
+
+
+def test_rollups_of_a_stored_report_read_no_hits(spark, tables_dirs, tmp_path):
+    tables_dir = tables_dirs[0]
+    stored = traffic.daily_report(spark, tables_dir, str(tmp_path))
+    for job, operator in ((traffic.period_report, reports.period_report), (traffic.wide_daily_report, reports.wide_report)):
+        assert job(spark, "no such folder", f"{tmp_path}/daily_report").count() == operator(stored).count() > 0
+
+
+def test_collector_batches_equal_a_direct_count(spark, tables_dirs):
+    """The batches' hits merged one by one in plain Python, then counted in every grain."""
+    from hitlens.functions import timekeys
+    chunks, stored = read_table(spark, tables_dirs[-1], "hit_xml"), {}
+    for i in range(3):
+        hits = xml.one_per_millisecond(xml.read_hit_xml(chunks.where(F.col("chunk_id") % 3 == i))[0])
+        stored |= {(r.app_id, r.ts): tuple(r) for r in hits.collect()}
+    hits = spark.createDataFrame(list(stored.values()), hits.schema)
+    daily = reports.daily_report(hits, read_table(spark, tables_dirs[-1], "ip_blocks"))
+    want = reports.period_report(daily, timekeys.GRAINS).select("app_id", "grain", "period_start", "metric", "dim_value", "n")
+    got = _rows(ingest.run_collector_batches(spark, tables_dirs[-1]))
+    assert got == _rows(want)
+    totals = {}
+    for app_id, grain, _, metric, _, n in got:
+        totals.setdefault((app_id, metric), dict.fromkeys(timekeys.GRAINS, 0))[grain] += n
+    assert all(len(set(t.values())) == 1 for t in totals.values())
