@@ -8,7 +8,7 @@ small and a lost executor only recomputes the current step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import Workspace, checkpointed
@@ -121,3 +121,42 @@ def components(follows: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (skew_join(labels, sizes, "label", heavy_keys(labels, "label"))
             .select(F.col("id").alias("user_id"), F.col("label").alias("component"), "size"))
+
+
+def core_numbers(follows: DataFrame) -> DataFrame:
+    """(user_id, links, core) of every id in ``follows``: how many others it is linked to in either
+    direction, and the largest k for which it is in a group whose members all have k links inside.
+
+    Every user starts with their number of links and then takes the largest k for which k of
+    the linked users have at least k, until nothing changes.  Only users linked to someone who
+    changed are looked at again, and their neighbours' numbers are counted before they are
+    brought together, so a hub is never one group of all its links.  A round shrinks the graph from its
+    rim: dense graphs take few rounds, a long chain as many as half its length.
+    """
+    work = Workspace(follows.sparkSession, "core")
+    pairs = follows.where("src <> dst")
+    links = work.keep(pairs.select(F.col("src").alias("id"), F.col("dst").alias("other"))
+                      .unionByName(pairs.select(F.col("dst").alias("id"), F.col("src").alias("other"))).distinct())
+    n_links = links.count()
+    degrees = work.keep(links.groupBy("id").agg(F.count(F.lit(1)).alias("links")))
+    core, changed = degrees.withColumnRenamed("links", "core"), None
+    at_least = Window.partitionBy("id").orderBy(F.col("held").desc())
+    while True:
+        again = links
+        if changed is not None:
+            near = spread_join(links, changed.select(F.col("id").alias("other")), "other", n_links).select("id").distinct()
+            again = spread_join(links, near, "id", n_links)
+        held = core.select(F.col("id").alias("other"), F.col("core").alias("held"))
+        counts = (spread_join(again, held, "other", n_links).groupBy("id", "held").agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("n", F.sum("n").over(at_least)))
+        lower = counts.groupBy("id").agg(F.max(F.least("held", "n")).alias("lower"))
+        step = work.keep(core.join(lower, "id", "left").select(
+            "id", F.least("core", "lower").alias("core"), F.coalesce(F.col("lower") < F.col("core"), F.lit(False)).alias("changed")))
+        core, changed = step.select("id", "core"), step.where("changed")
+        if changed.isEmpty():
+            break
+    zero = F.lit(0).cast("long")
+    found = work.keep(nodes_of(follows).join(degrees, "id", "left").join(core, "id", "left").select(
+        F.col("id").alias("user_id"), F.coalesce("links", zero).alias("links"), F.coalesce("core", zero).alias("core")))
+    work.drop(last=1)
+    return found

@@ -188,15 +188,19 @@ def ten_minute_hits(stored: DataFrame) -> DataFrame:
             .agg(_n(), F.count_if(F.col("data_type") == PAGE_STREAM).alias("page_views")))
 
 
-def top_k(counts: DataFrame, group: list[str], value: str, k: int) -> DataFrame:
-    """Ranks 1..k of ``value`` per group by n descending, then value ascending.
+def top_k_rows(rows: DataFrame, group: list[str], order: list[Column], k: int) -> DataFrame:
+    """The first k rows of each group by ``order``, with their ``position``.
 
     The rank filter lets Spark keep only k rows per group in each task before the
     shuffle, so a site with a huge number of pages still ships at most k per task.
     """
-    w = Window.partitionBy(*group).orderBy(F.col("n").desc(), F.col(value).asc())
-    return (counts.withColumn("position", F.row_number().over(w))
-            .where(F.col("position") <= k)
+    return (rows.withColumn("position", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+            .where(F.col("position") <= k))
+
+
+def top_k(counts: DataFrame, group: list[str], value: str, k: int) -> DataFrame:
+    """Ranks 1..k of ``value`` per group by n descending, then value ascending."""
+    return (top_k_rows(counts, group, [F.col("n").desc(), F.col(value).asc()], k)
             .select(*group, "position", value, "n"))
 
 

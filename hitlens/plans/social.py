@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph, keyed, logs, social
+from ..operators import graph, keyed, logs, search, social
 from ..session import run_dir
 from ..sources.tables import read_table
 
@@ -14,6 +14,7 @@ TAG_KEYWORD = "hamlet"
 COUNT_KEYWORD = "shakespeare"
 RANGE_START, RANGE_STOP = "k", "n"
 USER_COLUMNS = social.USER_COLUMNS
+SEARCHES = ["hamlet", "Shakespeare garden", "quiet naïve rain", "Привет"]
 
 
 def _t(spark, tables_dir, name):
@@ -156,3 +157,16 @@ def keyword_post_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     flagged = classify.flag_posts(model, posts)
     tagged = classify.tag_styled_authors(_t(spark, tables_dir, "users"), flagged)
     return _write_users(spark, tagged, "keyword_post_classifier")
+
+
+def search_posts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store a word index of all posts and answer some searches from it, the best posts first.
+    ``operators.search.search`` answers more searches from the same index."""
+    path, posts = f"{run_dir(spark, 'search_posts', out)}/post_index", _t(spark, tables_dir, "posts")
+    search.index_posts(posts, path)
+    return search.search(posts, path, SEARCHES)
+
+
+def follow_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each user sits in the densely linked core of the follow graph."""
+    return graph.core_numbers(_t(spark, tables_dir, "follows"))

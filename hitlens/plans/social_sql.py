@@ -116,3 +116,15 @@ SELECT user_id, position, suggested_id, common FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY common DESC, suggested_id)::INTEGER AS position
   FROM common c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = c.user_id AND e.dst = c.suggested_id))
 WHERE position <= 10"""
+
+SEARCH_POSTS_SQL = r"""WITH searches AS (SELECT unnest(['hamlet', 'Shakespeare garden', 'quiet naïve rain', 'Привет']) AS search),
+asked AS (SELECT DISTINCT search, lower(unnest(regexp_extract_all(search, '[\p{L}\p{N}]+'))) AS word FROM searches),
+p AS (SELECT row_number() OVER () AS id, *, len(words) AS length FROM (
+  SELECT DISTINCT user_id, ts, text, regexp_extract_all(text, '[\p{L}\p{N}]+') AS words FROM posts) WHERE len(words) > 0),
+f AS (SELECT id, lower(word) AS word, count(*) AS f FROM (SELECT id, unnest(words) AS word FROM p) GROUP BY ALL),
+d AS (SELECT word, count(*) AS d FROM f GROUP BY word), t AS (SELECT count(*) AS n, avg(length) AS a FROM p)
+SELECT search, position, user_id, ts, text, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, ts DESC, user_id, text)::INTEGER AS position FROM (
+    SELECT search, user_id, ts, text, sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / a))) AS score
+    FROM asked JOIN f USING (word) JOIN d USING (word) JOIN p USING (id) CROSS JOIN t GROUP BY search, id, user_id, ts, text))
+WHERE position <= 20"""
