@@ -29,19 +29,43 @@ def landing_click_through(stored: DataFrame, element: str) -> DataFrame:
             .withColumn("click_through", F.col("clicked") / F.col("sessions")))
 
 
-def page_flows(stored: DataFrame) -> DataFrame:
-    """Moves from each page to the next page viewed in the session, and their share of the page's views."""
-    hour = [*VISITOR, "_session", "chunk"]
+def _next_views(stored: DataFrame) -> DataFrame:
+    """Page views with ``next``, the (page, ms) of the following view in the session, if any."""
+    hour, here = [*VISITOR, "_session", "chunk"], F.struct("page", "ms")
     views = session_hits(stored, "page", "data_type").where("data_type = 'pageStream'")
-    later = (views.groupBy(*hour).agg(F.min_by("page", "ms").alias("_first"))
+    later = (views.groupBy(*hour).agg(F.min_by(here, "ms").alias("_first"))
              .withColumn("_later", F.lead("_first").over(Window.partitionBy(*VISITOR, "_session").orderBy("chunk"))).drop("_first"))
-    following = F.coalesce(F.lead("page").over(Window.partitionBy(*hour).orderBy("ms")), F.col("_later"))
-    moves = (views.join(later, hour).select("app_id", "page", following.alias("next_page"))
-             .groupBy("app_id", "page", "next_page").agg(F.count(F.lit(1)).alias("moves")))
+    following = F.coalesce(F.lead(here).over(Window.partitionBy(*hour).orderBy("ms")), F.col("_later"))
+    return views.join(later, hour).withColumn("next", following)
+
+
+def page_flows(stored: DataFrame) -> DataFrame:
+    """Moves from each page to the next page viewed in the session, and their share of the page's views."""
+    moves = (_next_views(stored).groupBy("app_id", "page", F.col("next.page").alias("next_page"))
+             .agg(F.count(F.lit(1)).alias("moves")))
     return (moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("app_id", "page")))
             .where("next_page is not null"))
 
 
+READING_ACCURACY = 800  # items a sketch keeps; its ranks are off by well under one percent
+
+
+def daily_reading_times(stored: DataFrame) -> DataFrame:
+    """One mergeable quantile sketch of reading times, in seconds, per site, page and day.  A view's
+    reading time ends with the session's next view; its last view has none."""
+    seconds = (F.col("next.ms") - F.col("ms")) / 1000
+    return (_next_views(stored).where("next is not null").groupBy("app_id", "page", utc_day(F.col("ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("timed_views"), F.kll_sketch_agg_double(seconds, F.lit(READING_ACCURACY)).alias("sketch")))
+
+
+def reading_times(daily: DataFrame, grain: str = "month") -> DataFrame:
+    """Median and 90th percentile per site, page and period, from the daily sketches alone."""
+    merged = (daily.groupBy("app_id", "page", period_start(F.col("day"), grain).alias(grain))
+              .agg(F.sum("timed_views").alias("timed_views"), F.kll_merge_agg_double("sketch", F.lit(READING_ACCURACY)).alias("sketch")))
+    return merged.select("app_id", "page", grain, "timed_views", F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("median_s"),
+                         F.kll_sketch_get_quantile_double("sketch", F.lit(0.9)).alias("p90_s"))
+
+
 def conversion_sources(stored: DataFrame, element: str, lookback_days: int = 30) -> DataFrame:
     """Every click on ``element`` with the outside host that last brought its visitor, at most
     ``lookback_days`` before; ``(direct)`` without one."""

@@ -183,6 +183,27 @@ def approx_visitors(sketches: DataFrame, grains=("day", "week", "month")) -> Dat
                     F.hll_sketch_estimate("merged").cast("double").alias("visitors_est")))
 
 
+def monthly_visitor_sets(stored: DataFrame, lg_entries: int = 16) -> DataFrame:
+    """One sketch of visitors per site and month, of the kind that can be intersected."""
+    return (_daily(stored).where(visitor(F.col("ip")).isNotNull())
+            .groupBy("app_id", F.trunc("day", "month").alias("month")).agg(F.theta_sketch_agg("ip", lg_entries).alias("sketch")))
+
+
+def shared_visitors(monthly: DataFrame, lg_entries: int = 16, blocks: int = 8) -> DataFrame:
+    """Estimated number of visitors that each two sites share per quarter, from monthly sketches.
+
+    Sites are dealt into blocks and every two blocks meet in a task of their own, so a quarter
+    with many sites is spread out; the result itself has a row for every two sites.
+    """
+    quarterly = (monthly.groupBy(F.trunc("month", "quarter").alias("quarter"), "app_id")
+                 .agg(F.theta_union_agg("sketch", lg_entries).alias("sketch")).withColumn("block", F.pmod(F.xxhash64("app_id"), F.lit(blocks))))
+    each = F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")
+    a = quarterly.select("quarter", F.col("app_id").alias("app_a"), F.col("sketch").alias("a"), F.col("block").alias("x"), F.explode(each).alias("y"))
+    b = quarterly.select("quarter", F.col("app_id").alias("app_b"), F.col("sketch").alias("b"), F.explode(each).alias("x"), F.col("block").alias("y"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("a", "b")).cast("double")
+    return a.join(b, ["quarter", "x", "y"]).where("app_a < app_b").select("quarter", "app_a", "app_b", shared.alias("shared_est"))
+
+
 def ten_minute_hits(stored: DataFrame) -> DataFrame:
     return (stored.groupBy("app_id", timekeys.bucket_start(F.col("ts")).alias("bucket_start"))
             .agg(_n(), F.count_if(F.col("data_type") == PAGE_STREAM).alias("page_views")))

@@ -38,12 +38,9 @@ def index_posts(posts: DataFrame, path: str) -> None:
              .select("user_id", "ts", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words")))
     counts = (words.select(*POST, F.size("words").cast("long").alias("length"), F.explode("words").alias("word"))
               .groupBy("word", *POST, "length").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", _bucket(F.col("word"))))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (counts.repartitionByRange(tasks, "bucket", "word", "ts").sortWithinPartitions("bucket", "word", "ts")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/postings"))
+    store.write_table(counts, f"{path}/postings", ["bucket"], ["word", "ts"])
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
-    (postings.groupBy("bucket", "word").agg(F.count(F.lit(1)).alias("posts"))
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/words"))
+    store.write_table(postings.groupBy("bucket", "word").agg(F.count(F.lit(1)).alias("posts")), f"{path}/words", ["bucket"], ["word"])
     # Of each post, the occurrences of all words add up to its length.
     (postings.agg(F.count_distinct(*POST).alias("posts"), F.coalesce(F.sum("n"), F.lit(0)).alias("words"))
      .write.mode("overwrite").parquet(f"{path}/totals"))

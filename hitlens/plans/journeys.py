@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import journeys
+from ..operators import breaks, journeys
 from ..operators.dedup import stored_hits
+from ..session import run_dir
 from ..sources.tables import read_table
 
 BUY_BUTTON = "div#buy-button"
@@ -36,3 +37,15 @@ def conversion_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly cohorts of new visitors and how many come back."""
     return journeys.visitor_retention(_visits(spark, tables_dir))
+
+
+def page_reading_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and long reading times per page and month, from sketches stored per day."""
+    path = f"{run_dir(spark, 'page_reading_times')}/reading_times"
+    journeys.daily_reading_times(_visits(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return journeys.reading_times(spark.read.parquet(path))
+
+
+def traffic_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a site's traffic moved to a lasting new level."""
+    return breaks.traffic_breaks(_visits(spark, tables_dir))

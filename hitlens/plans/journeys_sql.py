@@ -44,3 +44,11 @@ sizes AS (SELECT app_id, cohort_week, count(DISTINCT ip) AS cohort_size FROM c G
 SELECT app_id, cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_after, count(*) AS visitors,
        any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
 FROM c JOIN sizes USING (app_id, cohort_week) GROUP BY app_id, cohort_week, weeks_after"""
+
+CLICK_VIEWS_SQL = """WITH h AS (SELECT DISTINCT ON (seq) *, coalesce(user_agent, '') AS agent, coalesce(data_type = 'pageStream', false) AS is_view
+  FROM visit_hits WHERE ip <> '')
+SELECT c.seq AS click_seq, c.app_id, c.ts AS click_ts, c.page, c.click_div, max(v.m).seq AS view_seq, max(v.m).ts AS view_ts
+FROM h c LEFT JOIN (SELECT *, {'ts': ts, 'seq': seq} AS m FROM h WHERE is_view) v
+  ON v.app_id = c.app_id AND v.ip = c.ip AND v.agent = c.agent AND v.page = c.page
+  AND v.ts BETWEEN c.ts - INTERVAL 30 MINUTE AND c.ts
+WHERE NOT c.is_view GROUP BY ALL"""

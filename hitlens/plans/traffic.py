@@ -136,6 +136,13 @@ def approx_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_visitors(spark.read.parquet(path))
 
 
+def shared_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors that each two sites share per quarter, from sketches stored per site and month."""
+    path = f"{run_dir(spark, 'shared_visitors')}/visitor_sets"
+    reports.monthly_visitor_sets(_stored(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return reports.shared_visitors(spark.read.parquet(path))
+
+
 def geolocate_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = stored_hits(read_table(spark, tables_dir, "hits")).select("app_id", "ts", "ip")
     return geo.geolocate(stored, _blocks(spark, tables_dir))

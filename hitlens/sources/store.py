@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,18 +33,30 @@ STORED_HITS_SCHEMA = T.StructType(
                                     T.StructField("day", T.DateType())])
 
 
+def _spread(df: DataFrame, partition_cols: Sequence[str], key_cols: Sequence[str]) -> DataFrameWriter:
+    order = list(partition_cols) + list(key_cols)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy(*partition_cols)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       key_cols: Sequence[str] = ()) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df``."""
-    order = list(partition_cols) + list(key_cols)
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    _spread(df, partition_cols, key_cols).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
+def write_table(df: DataFrame, path: str, partition_cols: Sequence[str], key_cols: Sequence[str] = ()) -> None:
+    """Write ``df`` as the whole table at ``path``, in place of an earlier one."""
+    _spread(df, partition_cols, key_cols).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
+def append_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], key_cols: Sequence[str] = ()) -> None:
+    """Add ``df`` to the table at ``path``, with few files for each partition."""
+    _spread(df, partition_cols, key_cols).mode("append").parquet(path)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str] = ()) -> None:
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType | str, partition_cols: Sequence[str] = ()) -> None:
     """Create an empty Parquet table at ``path`` unless one is already there."""
     writer = spark.createDataFrame([], schema).write.mode("ignore")
     if partition_cols:
