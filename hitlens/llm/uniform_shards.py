@@ -15,6 +15,30 @@ from pyspark.sql import functions as F
 from ..session import Workspace
 
 
+def drawn(rng: np.random.Generator, colours: np.ndarray, count: int, largest: int = 10**9) -> np.ndarray:
+    """How many of each colour are among ``count`` balls drawn without putting back.
+
+    numpy draws from fewer than ``largest`` balls.  From more, every ball is first taken or left on
+    its own, which takes about the right number; then the few too many are drawn back out of
+    those taken, or the few missing out of the rest, in the same way.  By symmetry all sets of
+    ``count`` balls stay equally likely.
+    """
+    total = int(colours.sum())
+    if total < largest:
+        return rng.multivariate_hypergeometric(colours, count, method="marginals")
+    if count <= 64:
+        taken = np.zeros_like(colours)
+        for _ in range(count):
+            ball = rng.integers(total - taken.sum())
+            taken[np.searchsorted(np.cumsum(colours - taken), ball, side="right")] += 1
+        return taken
+    taken = rng.binomial(colours, count / total)
+    surplus = int(taken.sum()) - count
+    if surplus > 0:
+        return taken - drawn(rng, taken, surplus, largest)
+    return taken + drawn(rng, colours - taken, -surplus, largest)
+
+
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     """Exact counts [partition, shard]: rows sum to ``rows``, shard sizes differ by at most
     one, and the entries follow the law of a uniform permutation."""
@@ -22,7 +46,7 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     left = np.array([total // shards + (s < total % shards) for s in range(shards)], dtype=np.int64)
     matrix = np.zeros((len(rows), shards), dtype=np.int64)
     for i, n in enumerate(rows):
-        matrix[i] = rng.multivariate_hypergeometric(left, n, method="marginals")
+        matrix[i] = drawn(rng, left, n)
         left -= matrix[i]
     return matrix
 
