@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .sampling import balanced_sample, window_of
+from .tasks import map_batches
 
 BLOCK = 1024
 FEATURES = 7
@@ -34,6 +35,8 @@ class QualityModel:
 
     def measure(self):
         """A function from a text to its calibration features."""
+        if not self.good or not self.bad:  # nothing was learned
+            return lambda text: (0.0,) * FEATURES
         good, bad = (zstandard.ZstdCompressor(
             level=3, dict_data=_prepared(d), write_content_size=False, write_dict_id=False)
             for d in (self.good, self.bad))
@@ -74,16 +77,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Fit on a bounded sample of the labelled rows: windows of about ``dictionary_docs``
     documents of each label train the dictionaries, whole texts of about twice
     ``calibration_docs`` calibrate the score at the labels' own rate.  Only windows and
-    measured numbers reach the driver.  Both labels must occur.
+    measured numbers reach the driver.  Without documents of both labels (an empty table, for
+    one) nothing is learned, and every text scores 0.5.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
     rates = {r["_label"]: r["n"] for r in known.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(rates) < 2:
-        raise ValueError("fitting needs rows of both labels")
+        return QualityModel(b"", b"")
     text = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     chosen = F.broadcast(balanced_sample(known, "_id", "_label", dictionary_docs))
     windows = text.join(chosen, "_id").select("_label", F.explode(F.array(*[
         window_of(F.col("_text"), F.struct(F.lit(i), F.col("_id")), 400) for i in range(4)])).alias("window")).collect()
+    if {r["_label"] for r in windows if r.window} != {0, 1}:
+        return QualityModel(b"", b"")
     trained = [zstandard.train_dictionary(dictionary_bytes, [r.window.encode() for r in windows
                                                              if r["_label"] == label and r.window]).as_bytes()
                for label in (1, 0)]
@@ -110,7 +116,7 @@ def _measured(docs: DataFrame, text_col: str, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(found, pa.list_(pa.float64()))],
                                              [*rest.schema.names, "_features"])
 
-    return docs.mapInArrow(scan, schema)
+    return map_batches(docs, scan, schema)
 
 
 def scored(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

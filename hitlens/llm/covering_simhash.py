@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..operators.graph import component_labels
 from ..operators.sizing import heavy_keys, skew_join
 from ..session import Workspace
+from .tasks import map_batches
 
 BITS = 64
 
@@ -60,7 +61,7 @@ def with_fingerprints(docs: DataFrame, text_col: str = "text", shingle: int = 3,
             yield pa.RecordBatch.from_arrays([c for _, c in rest] + [pa.array(marks.view(np.int64))],
                                              [n for n, _ in rest] + ["fingerprint"])
 
-    return source.mapInArrow(scan, schema)
+    return map_batches(source, scan, schema)
 
 
 def masks(radius: int) -> list[int]:

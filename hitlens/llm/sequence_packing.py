@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ..operators.sizing import broadcast_if_small
 from ..session import Workspace
+from .tasks import map_batches
 from .text_chunks import SPLIT_PATTERN
 
 PLACE = "rank_from long, items long, per_sequence long, sequence_from long, offset long"
@@ -65,7 +66,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id:
                     [batch.column("id").slice(at, 1000).take(pa.array(owner, pa.int32())),
                      *(pa.array(values, kind) for values, kind in zip(zip(*rows), kinds))], schema.names)
 
-    return source.mapInArrow(scan, schema)
+    return map_batches(source, scan, schema)
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> dict[int, list[tuple[int, int, int, int, int]]]:
