@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  Other words of
 a document can reveal them too.  Over the whole corpus, the documents with a term and a value
-and all documents with the term estimate P(value | term), with one more document that has the
-value as often as any: a term seen once or twice counts, but for less than one seen often.  The
-information the term gives, as a share of the value's own information, is
+and all documents with the term estimate P(value | term).  Any rare word that happens to stand in a
+value's only document would seem to give it away, so one document is taken off the evidence: a
+term must meet the value in at least two different surroundings to count.  The information the term gives, as a share of the value's own information, is
 
     PMI(value; term) / IC(value) = 1 + log P(value | term) / IC(value),   IC = -log P(value)
 
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from ..operators.sizing import broadcast_if_small, heavy_keys, skew_join
 from ..session import Workspace
+from .tasks import map_batches
 
 KINDS = ("email", "ip", "card", "phone", "term")
 SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("kind", T.IntegerType()),
@@ -117,7 +118,7 @@ def _scan(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(spans, span_type), pa.array(texts, pa.string()),
                                               pa.array(values, pa.map_(pa.string(), pa.int64()))], schema.names)
 
-    return docs.mapInArrow(scan, schema)
+    return map_batches(docs, scan, schema)
 
 
 def _terms(texts: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def _terms(texts: DataFrame) -> DataFrame:
                                                   pa.array([most.as_py()] * len(found), pa.float64()),
                                                   pa.array(found, pa.int64())], ["hash", "most", "term"])
 
-    return texts.select("hash", "most", "text").mapInArrow(terms, "hash long, most double, term long")
+    return map_batches(texts.select("hash", "most", "text"), terms, "hash long, most double, term long")
 
 
 def _places(texts: DataFrame) -> DataFrame:
@@ -146,8 +147,8 @@ def _places(texts: DataFrame) -> DataFrame:
                               if t in telling])
             yield pa.RecordBatch.from_arrays([batch.column("hash"), pa.array(added, span_type)], ["hash", "added"])
 
-    return texts.select("hash", "text", "telling").mapInArrow(
-        places, T.StructType([T.StructField("hash", T.LongType()), T.StructField("added", T.ArrayType(SPAN))]))
+    return map_batches(
+        texts.select("hash", "text", "telling"), places, T.StructType([T.StructField("hash", T.LongType()), T.StructField("added", T.ArrayType(SPAN))]))
 
 
 def document_counts(docs: DataFrame, text_col: str = "text", most: int = 400_000) -> DataFrame:
@@ -168,7 +169,7 @@ def document_counts(docs: DataFrame, text_col: str = "text", most: int = 400_000
                     seen.clear()
         yield sent(seen)
 
-    return (docs.select(text_col).mapInArrow(count, "term long, docs long")
+    return (map_batches(docs.select(text_col), count, "term long, docs long")
             .groupBy("term").agg(F.sum("docs").alias("docs")))
 
 
@@ -211,7 +212,7 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .groupBy("pair").agg(F.sum("texts").alias("joint"), F.count(F.lit(1)).alias("places"),
                                   F.first("docs").alias("docs"), F.first("seen").alias("seen")))
     own = F.log2(total / F.col("seen"))
-    given = F.log2((F.col("places") + F.col("seen") / total) / (F.col("docs") - F.col("joint") + F.col("places") + 1))
+    given = F.log2((F.col("places") - 1 + F.col("seen") / total) / (F.col("docs") - F.col("joint") + F.col("places")))
     telling = work.keep(joint.where((own > 0) & (1 + given / own >= threshold)).select("pair"))
     found = (skew_join(pairs.select("hash", "pair"), telling, "pair", heavy_keys(pairs, "pair"))
              .groupBy("hash").agg(F.collect_set("pair.term").alias("telling")))
@@ -258,4 +259,4 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == text_col else batch.column(n)
                                               for n in names], names)
 
-    return keyed.mapInArrow(replace, docs.schema)
+    return map_batches(keyed, replace, docs.schema)

@@ -64,6 +64,18 @@ def test_matrix_follows_the_hypergeometric_law():
     assert abs(drawn.var() - 10 * 0.25 * 0.75 * 30 / 39) < 0.15
 
 
+def test_large_draws_are_exact():
+    matrix = uniform_shards.communication_matrix([10**10 - 7, 10**9, 0, 3], 7, 0)
+    assert matrix.sum(axis=1).tolist() == [10**10 - 7, 10**9, 0, 3]
+    sizes = matrix.sum(axis=0)
+    assert sizes.max() - sizes.min() <= 1 and (matrix >= 0).all()
+    # The same way of drawing from few balls, against numpy's law.
+    rng = np.random.default_rng(0)
+    found = np.array([uniform_shards.drawn(rng, np.array([300, 100, 0, 600]), 200, largest=100)[:2] for _ in range(4000)])
+    want = [200 * c / 1000 * (1 - c / 1000) * 800 / 999 for c in (300, 100)]
+    assert np.allclose(found.mean(axis=0), [60, 20], atol=0.4) and np.allclose(found.var(axis=0), want, rtol=0.1)
+
+
 @pytest.mark.parametrize("radius", [2, 4])
 def test_masks_cover_every_pair(radius):
     rng, tables = np.random.default_rng(0), covering_simhash.masks(radius)
@@ -142,6 +154,12 @@ def test_quality_separates_held_out_text(spark, docs):
     assert all(0 <= r.score <= 1 for r in compression_quality.scored(docs, model).collect())
 
 
+def test_quality_without_both_labels(spark, docs, nothing):
+    for table, labels in ((docs, []), (docs, [(1, 1)]), (docs, [(0, 0), (1, 1)]), (nothing, [(0, 0), (1, 1)])):
+        model = compression_quality.fit_quality(table, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert {r.score for r in compression_quality.scored(docs, model).collect()} == {0.5}
+
+
 def test_language_of_mixed_text(spark, docs):
     english, german = "the and with from river stones rain".split(), "der und mit aus fluss steine regen".split()
     rng = np.random.default_rng(5)
@@ -191,18 +209,19 @@ def test_terms_beside_rare_values(spark):
     clean = {r.doc_id: r.text for r in disclosure.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert clean[0] == "ask <TERM> at <EMAIL> for the map"
     assert clean[1] == "the bill of <TERM> goes to <EMAIL> today"
-    assert clean[2] == "only <TERM> reads <EMAIL> at night"
+    # One document is no evidence: any word in it may be rare by chance.
+    assert clean[2] == "only tobrin reads <EMAIL> at night"
     assert clean[3] == rows[3][1]
 
 
 def test_telling_terms_are_hidden_in_whole_texts(spark):
-    # An invented letter: the name that gives the address away stands far from it, and twice.
+    # Invented letters: the name that gives the address away stands far from it; odd words of one letter stay.
     far = "and so it goes on for the whole of the day " * 30
-    rows = [(0, f"Dear Mirella, {far}mq@mail.example.com {far}Mirella")]
-    rows += [(i, f"dear all, {far}{i}") for i in range(1, 3000)]
+    rows = [(0, f"Dear Mirella, {far}mq@mail.example.com {far}Mirella"), (1, f"Mirella quaffs {far} at home: mq@mail.example.com")]
+    rows += [(i, f"dear all, {far}{i}") for i in range(2, 3000)]
     clean = {r.doc_id: r.text for r in disclosure.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert clean[0] == f"Dear <TERM>, {far}<EMAIL> {far}<TERM>"
-    assert clean[1] == rows[1][1]
+    assert clean[1] == f"<TERM> quaffs {far} at home: <EMAIL>" and clean[2] == rows[2][1]
 
 
 def test_copies_are_counted_once(spark):
@@ -260,3 +279,14 @@ def test_quotes_with_odd_rows(spark):
     assert {(r.message_id, r.conversation_id, r.turn) for r in got if (r.message_id or 0) >= 100} == {
         (100 + i, 100, i) for i in range(37)}
     assert quote_threads.conversations(mails.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+def test_pipeline_on_odd_and_empty_tables(spark, docs, tmp_path, rows):
+    """Every stage in turn on null, blank, repeated and very long texts, and on no text at all."""
+    table = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("long"))).where(F.lit(rows == 1)) \
+        .withColumn("n_chars", F.length("text"))
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(3, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted({r.doc_id for r in pieces if r.doc_id is not None}) == ([2, 4, 7, 8, 9, 10, 11, 12, 13] if rows else [])
