@@ -265,6 +265,19 @@ def test_quotes_of_lost_messages(spark):
     assert {r.message_id: (r.conversation_id, r.reply_to) for r in got} == {1: (1, None), 2: (1, 1), 3: (1, 1), 4: (1, 1), 5: (1, 2)}
 
 
+def test_trimmed_quotes_find_the_message_with_the_rarest_lines(spark):
+    # Invented mails that share a notice; replies keep only some lines of what they answer.
+    notice, plan = "This message is meant for its readers alone.", "The plan has three parts, see below."
+    rows = [(1, 1, f"Lunch is at noon today.\n{notice}"), (2, 2, f"{plan}\nThe well is dry again this week.\n{notice}"),
+            (3, 3, f"{plan}\nThe old mill needs a new roof.\n{notice}"),
+            (4, 4, f"Too bad.\n> The well is dry again this week.\n> {notice}"), (5, 5, f"Which?\n> {notice}"),
+            (6, 6, f"Good.\n> {plan}\n> {notice}"), (7, 7, f"Roof?\n> {plan}\n> [...]\n> The old mill needs a new roof."),
+            (8, 8, "So?\n> The barn will be painted in spring.\n> Lunch is at noon today."), (9, 9, "The barn will be painted in spring.\nSoon.")]
+    rows += [(100 + i, 100 + i, f"Note {i}.\n{notice}") for i in range(30)]
+    got = quote_threads.conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got if r.reply_to} == {4: 2, 5: 1, 6: 2, 7: 3, 8: 1}
+
+
 def test_quotes_with_odd_rows(spark):
     # Invented mails: a repeated id, rows without an id or a time, a clashing column, and a long thread.
     said = "This very sentence is said by everyone."
