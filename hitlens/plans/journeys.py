@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import breaks, journeys
+from ..operators import breaks, credit, journeys
 from ..operators.dedup import stored_hits
 from ..session import run_dir
 from ..sources.tables import read_table
@@ -34,6 +34,11 @@ def conversion_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.conversion_sources(_visits(spark, tables_dir), BUY_BUTTON)
 
 
+def source_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit for buy clicks shared among all outside hosts on the visitors' way there."""
+    return credit.source_credit(_visits(spark, tables_dir), BUY_BUTTON)
+
+
 def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly cohorts of new visitors and how many come back."""
     return journeys.visitor_retention(_visits(spark, tables_dir))
