@@ -74,7 +74,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind and places."""
     found = disclosure.disclosures(_documents(spark, tables_dir))
     term = disclosure.KINDS.index("term")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.col("spans")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(disclosure.KINDS[:term])]
     base = F.filter("spans", lambda s: s["kind"] != term)
     return found.select("doc_id", *counts, F.sha2(disclosure.written_out(base), 256).alias("base_sha256"),
