@@ -5,14 +5,18 @@ Each keeps one stored hit per site and millisecond, as the traffic reports do.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import breaks, credit, journeys
+from ..operators import breaks, credit, journeys, paths, returns
 from ..operators.dedup import stored_hits
 from ..session import run_dir
 from ..sources.tables import read_table
 
 BUY_BUTTON = "div#buy-button"
+RETURNS_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,3 +58,22 @@ def page_reading_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def traffic_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a site's traffic moved to a lasting new level."""
     return breaks.traffic_breaks(_visits(spark, tables_dir))
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of up to five pages that many sessions of a site follow."""
+    return paths.frequent_page_paths(_visits(spark, tables_dir))
+
+
+def visitor_return_likelihood(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """How likely the visitor of each newer session is to come back within a week.
+
+    The model is stored under ``out``, to score later sessions with ``returns.return_likelihood``.
+    """
+    hits = _visits(spark, tables_dir)
+    model = returns.fit_returns(hits, RETURNS_CUTOFF)
+    if model is not None:
+        path = f"{run_dir(spark, 'visitor_return_likelihood', out)}/model"
+        model.write().overwrite().save(path)
+        model = PipelineModel.load(path)
+    return returns.return_likelihood(hits, model, RETURNS_CUTOFF)

@@ -52,3 +52,34 @@ FROM h c LEFT JOIN (SELECT *, {'ts': ts, 'seq': seq} AS m FROM h WHERE is_view)
   ON v.app_id = c.app_id AND v.ip = c.ip AND v.agent = c.agent AND v.page = c.page
   AND v.ts BETWEEN c.ts - INTERVAL 30 MINUTE AND c.ts
 WHERE NOT c.is_view GROUP BY ALL"""
+
+FREQUENT_PAGE_PATHS_SQL = f"""WITH RECURSIVE {VISITS_CTE},
+totals AS (SELECT app_id, sum(starts) AS total FROM visits GROUP BY app_id),
+p AS (SELECT app_id, ip, user_agent, visit, page, ts, lag(ts) OVER (PARTITION BY app_id, ip, user_agent, visit, page ORDER BY ts) AS before
+      FROM visits WHERE data_type = 'pageStream'),
+g AS (SELECT app_id, ip, user_agent, visit, [page] AS path, ts FROM p WHERE before IS NULL
+      UNION ALL
+      SELECT g.app_id, g.ip, g.user_agent, g.visit, list_append(g.path, p.page), p.ts
+      FROM g JOIN p ON p.app_id = g.app_id AND p.ip = g.ip AND p.user_agent = g.user_agent AND p.visit = g.visit
+                   AND p.ts > g.ts AND (p.before IS NULL OR p.before <= g.ts)
+      WHERE len(g.path) < 5)
+SELECT app_id, path, count(*) AS sessions, count(*) / any_value(total) AS share
+FROM g JOIN totals USING (app_id) WHERE len(path) > 1
+GROUP BY app_id, path HAVING count(*) >= 5 AND count(*) / any_value(total) >= 0.01"""
+
+VISITORS_ONLINE_SQL = """WITH h AS (SELECT DISTINCT app_id, ip, coalesce(user_agent, '') AS agent, ts FROM visit_hits WHERE ip <> ''),
+f AS (SELECT *, CASE WHEN epoch_ms(ts) - epoch_ms(lag(ts) OVER w) <= 1800000 THEN 0 ELSE 1 END AS starts
+      FROM h WINDOW w AS (PARTITION BY app_id, ip, agent ORDER BY ts)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY app_id, ip, agent ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM f),
+s AS (SELECT app_id, ip, agent, date_trunc('minute', min(ts)) AS first, date_trunc('minute', max(ts)) AS last FROM n GROUP BY app_id, ip, agent, visit),
+m AS (SELECT app_id, ip, agent, unnest(generate_series(first, last, INTERVAL 1 MINUTE)) AS minute FROM s)
+SELECT app_id, minute, count(*) AS online FROM m GROUP BY app_id, minute"""
+
+# The outcomes that visitor_return_likelihood predicts; the likelihood itself is learned.
+RETURNED_SQL = f"""WITH {VISITS_CTE},
+s AS (SELECT app_id, ip, user_agent, min(ts) AS session_start, max(ts) AS session_end FROM visits GROUP BY app_id, ip, user_agent, visit),
+n AS (SELECT *, lead(session_start) OVER (PARTITION BY app_id, ip, user_agent ORDER BY session_start) AS next_start FROM s)
+SELECT app_id, ip, user_agent, session_start,
+       CASE WHEN (SELECT max(ts) FROM visit_hits) >= session_end + INTERVAL 7 DAY
+            THEN coalesce(next_start <= session_end + INTERVAL 7 DAY, false) END AS returned
+FROM n WHERE session_start >= TIMESTAMPTZ '2025-07-01 00:00:00+00'"""
