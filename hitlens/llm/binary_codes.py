@@ -154,27 +154,30 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     flips = F.explode(F.array(*map(F.lit, [0] + [1 << i for i in range(PART_BITS)]))).alias("flip")
     probes = (keyed.select(F.col("code").alias("b"), F.col("tiles").alias("b_tiles"), "table", "part", flips)
               .withColumn("part", F.col("part").bitwiseXOR(F.col("flip"))).drop("flip"))
-    pairs = (keyed.withColumnsRenamed({"code": "a", "tiles": "a_tiles"}).join(probes, ["table", "part"])
+    # Tables of codes look small to the planner, being compressed or not yet exploded, but grow with the
+    # vectors: merge joins keep them from being collected on the driver for a broadcast.
+    pairs = (keyed.withColumnsRenamed({"code": "a", "tiles": "a_tiles"}).join(probes.hint("merge"), ["table", "part"])
              .where((F.col("a") <= F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
              .select("a", "a_tiles", "b", "b_tiles").distinct())
     blocks = work.keep(
         pairs.withColumn("a_part", F.explode(F.sequence(F.lit(0), F.col("a_tiles") - 1)))
         .withColumn("b_part", F.explode(F.sequence(F.lit(0), F.col("b_tiles") - 1)))
         .where((F.col("a") < F.col("b")) | (F.col("a_part") <= F.col("b_part"))).drop("a_tiles", "b_tiles"))
-    members = work.keep(coded.join(cells, "code").select(
+    members = work.keep(coded.join(cells.hint("merge"), "code").select(
         "id", "weight", "unit", "code", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int").alias("part")))
     one_cell = (F.col("a") == F.col("b")) & (F.col("a_part") == F.col("b_part"))
     sides = [members.withColumnsRenamed({"code": side, "part": f"{side}_part"})
-             .join(blocks.where(~one_cell) if side == "b" else blocks, [side, f"{side}_part"])
+             .join((blocks.where(~one_cell) if side == "b" else blocks).hint("merge"), [side, f"{side}_part"])
              .select("a", "a_part", "b", "b_part", F.lit(side == "b").alias("second"), "id", "weight", "unit") for side in "ab"]
     links = work.keep(_compared(sides[0].unionByName(sides[1]), threshold))
 
     labels = component_labels(links.select(F.col("id").alias("u"), F.col("low").alias("v")))
     found = work.keep(single.select("id", "unit", "weight")
-                      .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(labels, "id", "left")
+                      .join(links.groupBy("id").agg(F.sum("links").alias("links")).hint("merge"), "id", "left")
+                      .join(labels.hint("merge"), "id", "left")
                       .select("unit", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
                               F.coalesce("label", "id").alias("component_id")))
     usual = rows.where("unit is not null")
-    joined = skew_join(usual, found, "unit", heavy_keys(usual, "unit")).select(
+    joined = skew_join(usual, found.hint("merge"), "unit", heavy_keys(usual, "unit")).select(
         F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
     return joined.unionByName(rows.where("unit is null").select(*unlinked))
