@@ -20,6 +20,18 @@ def nodes_of(follows: DataFrame) -> DataFrame:
             .unionByName(follows.select(F.col("dst").alias("id"))).distinct())
 
 
+def _numbered(follows: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """(nodes: id, node) and the distinct edges without self-edges (src, dst) between their
+    numbers, which are shorter to move than ids in every later step."""
+    nodes = work.keep(nodes_of(follows).withColumn("node", F.monotonically_increasing_id()))
+    edges = work.keep(follows.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    n_edges = edges.count()
+    for end in ("src", "dst"):
+        edges = (spread_join(edges, nodes.select(F.col("id").alias(end), F.col("node").alias("_to")), end, n_edges)
+                 .drop(end).withColumnRenamed("_to", end))
+    return nodes, work.keep(edges.select("src", "dst"))
+
+
 def influence(follows: DataFrame, damping: float = 0.85, rel_tol: float = 1e-4,
               max_iter: int = 500) -> DataFrame:
     """Damped random-surfer score (PageRank) of every id in ``follows``.
@@ -27,46 +39,46 @@ def influence(follows: DataFrame, damping: float = 0.85, rel_tol: float = 1e-4,
     Edges are the distinct pairs without self-edges.  Mass of accounts that follow no
     one is spread evenly over all nodes.  Returns (user_id, influence); scores sum to 1.
 
-    Stopping rule: the update is a contraction with factor ``damping``, so after a step
-    that changed the scores by δ (L1) every score is within δ·d/(1−d) of the solution.
-    Every score is at least (1−d)/N, so stopping once δ ≤ rel_tol·(1−d)²/(d·N) keeps
-    every score within ``rel_tol`` of its exact value, relative to itself.
+    Stopping rule: the solution is the sum of what the even share b = (1−d)/N of every node
+    passes on in 0, 1, 2, ... steps.  If a step changed no score by more than ε·b, all later
+    steps together change none by more than ε times what b passes on to it, so every score
+    is within ε = ``rel_tol`` of its exact value, relative to itself.
     """
-    edges = follows.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    nodes = checkpointed(nodes_of(follows))
+    work = Workspace(follows.sparkSession, "influence")
+    nodes, edges = _numbered(follows, work)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("user_id"), F.lit(0.0).alias("influence"))
-    tol = rel_tol * (1.0 - damping) ** 2 / (damping * n)
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    # Edge weights 1/out(src) never change: fix them once, partitioned by src.
+    out_deg = work.keep(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")))
+    # Edges never change: they are partitioned by src once, which checkpoints keep.
     # Edges of hubs are spread over all partitions and meet a broadcast of the hubs' ranks.
-    weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w"))
-    hubs = checkpointed(heavy_keys(edges, "src"))
-    of_hubs = checkpointed(weighted.join(F.broadcast(hubs), "src", "left_semi").repartition("src", "dst"))
-    of_others = checkpointed(weighted.join(F.broadcast(hubs), "src", "left_anti").repartition("src"))
-    rank = checkpointed(nodes.join(out_deg.withColumnRenamed("src", "id"), "id", "left")
-                        .select("id", F.col("out").isNull().alias("dangling"), F.lit(1.0 / n).alias("r")))
-    dangling_mass = rank.where("dangling").agg(F.sum("r")).first()[0] or 0.0
+    hubs = work.keep(heavy_keys(edges, "src"))
+    of_hubs = checkpointed(edges.join(F.broadcast(hubs), "src", "left_semi").repartition("src", "dst"))
+    of_others = checkpointed(edges.join(F.broadcast(hubs), "src", "left_anti").repartition("src"))
+    rank = work.keep(nodes.join(out_deg.withColumnRenamed("src", "node"), "node", "left")
+                     .select("node", "out", F.lit(1.0 / n).alias("r")))
+    dangling_mass = rank.where("out is null").agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for _ in range(max_iter):
-        ranks = rank.select(F.col("id").alias("src"), "r")
-        hub_ranks = F.broadcast(ranks.join(F.broadcast(hubs), "src", "left_semi"))
-        contrib = (of_hubs.join(hub_ranks, "src").unionByName(of_others.join(ranks, "src"))
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("w")).alias("c")))
-        new = checkpointed(
-            rank.select("id", "dangling", F.col("r").alias("old")).join(contrib, "id", "left")
-            .select("id", "dangling", "old",
+        given = rank.where("out is not null").select(F.col("node").alias("src"), (F.col("r") / F.col("out")).alias("w"))
+        hub_given = F.broadcast(given.join(F.broadcast(hubs), "src", "left_semi"))
+        contrib = (of_hubs.join(hub_given, "src").unionByName(of_others.join(given, "src"))
+                   .groupBy(F.col("dst").alias("node")).agg(F.sum("w").alias("c")))
+        new = work.keep(
+            rank.select("node", "out", F.col("r").alias("old")).join(contrib, "node", "left")
+            .select("node", "out", "old",
                     (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling_mass / n))).alias("r")))
-        stats = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
-                        F.sum(F.when(F.col("dangling"), F.col("r"))).alias("dangling")).first()
+        stats = new.agg(F.max(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("out").isNull(), F.col("r"))).alias("dangling")).first()
         rank = new.drop("old")
         dangling_mass = stats.dangling or 0.0
-        if stats.delta is not None and stats.delta <= tol:
+        if stats.delta <= rel_tol * base:
             break
     else:
         raise RuntimeError(f"scores still moved by {stats.delta} after {max_iter} steps")
-    return rank.select(F.col("id").alias("user_id"), F.col("r").alias("influence"))
+    scores = work.keep(nodes.join(rank, "node").select(F.col("id").alias("user_id"), F.col("r").alias("influence")))
+    work.drop(last=1)
+    return scores
 
 
 def component_labels(edges: DataFrame) -> DataFrame:

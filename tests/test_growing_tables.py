@@ -13,3 +13,21 @@ def test_lookup_that_grows_with_the_rows_is_not_broadcast(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
     assert joined.where("twice = 2 * k").count() == 1000
+
+
+def test_scores_take_no_more_steps_than_their_precision_needs(spark):
+    n = 400
+    ring = [(f"u{i}", f"u{(i + 1) % n}") for i in range(n)] + [(f"u{i}", f"u{(i + 7) % n}") for i in range(0, n, 3)]
+    found = {r.user_id: r.influence for r in
+             graph.influence(spark.createDataFrame(ring, "src string, dst string"), damping=0.5, max_iter=13).collect()}
+    out = {}
+    for src, dst in ring:
+        out.setdefault(src, []).append(dst)
+    exact = dict.fromkeys(out, 1 / n)
+    for _ in range(60):
+        step = dict.fromkeys(out, 0.5 / n)
+        for src, to in out.items():
+            for dst in to:
+                step[dst] += 0.5 * exact[src] / len(to)
+        exact = step
+    assert all(abs(found[u] - s) <= 1e-4 * s for u, s in exact.items())
