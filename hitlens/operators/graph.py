@@ -146,29 +146,37 @@ def core_numbers(follows: DataFrame) -> DataFrame:
     rim: dense graphs take few rounds, a long chain as many as half its length.
     """
     work = Workspace(follows.sparkSession, "core")
-    pairs = follows.where("src <> dst")
-    links = work.keep(pairs.select(F.col("src").alias("id"), F.col("dst").alias("other"))
-                      .unionByName(pairs.select(F.col("dst").alias("id"), F.col("src").alias("other"))).distinct())
-    n_links = links.count()
+    nodes, edges = _numbered(follows, work)
+    links = work.keep(edges.select(F.col("src").alias("id"), F.col("dst").alias("other"))
+                      .unionByName(edges.select(F.col("dst").alias("id"), F.col("src").alias("other"))).distinct())
     degrees = work.keep(links.groupBy("id").agg(F.count(F.lit(1)).alias("links")))
+    n_linked = degrees.count()
+    hubs = work.keep(heavy_keys(links, "other"))
     core, changed = degrees.withColumnRenamed("links", "core"), None
     at_least = Window.partitionBy("id").orderBy(F.col("held").desc())
     while True:
-        again = links
-        if changed is not None:
-            near = spread_join(links, changed.select(F.col("id").alias("other")), "other", n_links).select("id").distinct()
-            again = spread_join(links, near, "id", n_links)
         held = core.select(F.col("id").alias("other"), F.col("core").alias("held"))
-        counts = (spread_join(again, held, "other", n_links).groupBy("id", "held").agg(F.count(F.lit(1)).alias("n"))
+        if changed is None:
+            seen = skew_join(links, held, "other", hubs)
+        else:
+            # A user's number can only fall if that of someone linked fell below it.
+            fell = links.join(changed.select(F.col("id").alias("other"), F.col("core").alias("low")), "other")
+            near = work.keep(fell.groupBy("id").agg(F.min("low").alias("low")).join(core, "id").where("low < core").select("id"))
+            seen = links.join(near, "id").join(held, "other")
+        counts = (seen.groupBy("id", "held").agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("n", F.sum("n").over(at_least)))
         lower = counts.groupBy("id").agg(F.max(F.least("held", "n")).alias("lower"))
         step = work.keep(core.join(lower, "id", "left").select(
             "id", F.least("core", "lower").alias("core"), F.coalesce(F.col("lower") < F.col("core"), F.lit(False)).alias("changed")))
-        core, changed = step.select("id", "core"), step.where("changed")
-        if changed.isEmpty():
+        core, changed = step.select("id", "core"), step.where("changed").select("id", "core")
+        n_changed = changed.count()
+        if not n_changed:
             break
+        if n_changed > n_linked // 20:  # most users are near one of them
+            changed = None
     zero = F.lit(0).cast("long")
-    found = work.keep(nodes_of(follows).join(degrees, "id", "left").join(core, "id", "left").select(
+    found = work.keep(nodes.join(degrees.withColumnRenamed("id", "node"), "node", "left")
+                      .join(core.withColumnRenamed("id", "node"), "node", "left").select(
         F.col("id").alias("user_id"), F.coalesce("links", zero).alias("links"), F.coalesce("core", zero).alias("core")))
     work.drop(last=1)
     return found

@@ -31,3 +31,12 @@ def test_scores_take_no_more_steps_than_their_precision_needs(spark):
                 step[dst] += 0.5 * exact[src] / len(to)
         exact = step
     assert all(abs(found[u] - s) <= 1e-4 * s for u, s in exact.items())
+
+
+def test_core_numbers_where_few_users_change_in_a_round(spark):
+    clique = [(f"c{i}", f"c{j}") for i in range(5) for j in range(i)]
+    chain = [("c0", "p0")] + [(f"p{i}", f"p{i + 1}") for i in range(9)]  # peeled from its end, one user a round
+    pairs = [(f"q{3 * i + a}", f"q{3 * i + b}") for i in range(30) for a, b in ((0, 1), (1, 2), (2, 0))]
+    follows = spark.createDataFrame([*clique, *chain, *pairs, ("self", "self")], "src string, dst string")
+    core = {r.user_id: r.core for r in graph.core_numbers(follows).collect()}
+    assert core == {u: {"c": 4, "p": 1, "q": 2, "s": 0}[u[0]] for u in core} and len(core) == 106
