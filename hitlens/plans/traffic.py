@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import agents, referrer
 from ..functions.timekeys import utc_day
 from ..operators import geo, reports
-from ..operators.dedup import stored_hits, with_day, with_time_keys
+from ..operators.dedup import stored_hits, thin_crowds, with_day, with_time_keys
 from ..session import checkpointed, run_dir
 from ..sources import store
 from ..sources.tables import read_table
@@ -212,7 +212,7 @@ def load_hits(spark: SparkSession, tables_dir: str, out: str | None = None) -> D
     ``out`` included), time keys added, written by day."""
     path = f"{run_dir(spark, 'load_hits', out)}/hits"
     hits = read_table(spark, tables_dir, "hits")
-    store.merge_hits(with_time_keys(stored_hits(hits)), path, store.STORED_HITS_SCHEMA, with_day(hits.select("ts")), by_seq=True)
+    store.merge_hits(with_time_keys(thin_crowds(hits)), path, store.STORED_HITS_SCHEMA, with_day(hits.select("ts")), by_seq=True)
     return store.read_hits(spark, path).select(
         "seq", "app_id", "ts", "ip", "page", "data_type", "click_div", "header", "user_agent",
         "referrer", "day", "bucket", "offset_ms", "legacy_day")
