@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from hitlens.operators import dedup, sizing
+from hitlens.plans import ingest
 from hitlens.sources import store
 from hitlens.sources.tables import SCHEMAS
 
@@ -37,3 +38,11 @@ def test_large_hit_tables_are_stored_by_more_tasks(spark, tmp_path, monkeypatch)
     assert len(stored.inputFiles()) > 16
     store.merge_hits(hits.where("seq < 100"), str(tmp_path), store.STORED_HITS_SCHEMA, hits, by_seq=True)
     assert spark.read.parquet(str(tmp_path)).count() == 200
+
+
+def test_large_tables_are_stored_for_merges_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    _hits(spark, [(i, "s", i // 2, "") for i in range(400)]).write.parquet(f"{tmp_path}/hits.parquet")
+    ingest.store_hits_table(spark, str(tmp_path), f"{tmp_path}/stored")
+    stored = ingest.read_loaded(spark, f"{tmp_path}/stored")
+    assert stored.count() == 200 and len(stored.inputFiles()) > 16
