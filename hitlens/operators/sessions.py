@@ -8,22 +8,35 @@ from a per-chunk summary table, which stays small: one row per visitor and hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
+from .dedup import latest_per_key, thin_crowds
+from .sizing import tasks_for
 
 CHUNK_MS = 3_600_000
 VISITOR = ["app_id", "ip", "user_agent"]
 
 
+def hour_chunk(ms: Column) -> Column:
+    return ((ms - F.pmod(ms, F.lit(CHUNK_MS))) / CHUNK_MS).cast("long")
+
+
+def stored_by_hour(hits: DataFrame) -> DataFrame:
+    """``stored_hits`` with their hourly ``chunk``, dealt out by site and hour: cutting
+    visits within these chunks doesn't move the hits again."""
+    chunked = thin_crowds(hits).withColumn("chunk", hour_chunk(F.unix_millis("ts")))
+    return latest_per_key(chunked.repartition(tasks_for(hits), "app_id", "chunk"), ["app_id", "chunk", "ts"], ["seq"])
+
+
 def visitor_hits(stored: DataFrame, *columns) -> DataFrame:
     """Hits of known visitors with ``columns``, their time in ms and hourly chunk; null
     agents read as '', and hits with null or empty ip are left out."""
     ms = F.unix_millis(F.col("ts"))
     return (stored.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
             .select("app_id", "ip", F.coalesce("user_agent", F.lit("")).alias("user_agent"), "ts", *columns,
-                    ms.alias("ms"), ((ms - F.pmod(ms, F.lit(CHUNK_MS))) / CHUNK_MS).cast("long").alias("chunk")))
+                    ms.alias("ms"), F.col("chunk") if "chunk" in stored.columns else hour_chunk(ms).alias("chunk")))
 
 
 def session_hits(stored: DataFrame, *columns, gap_minutes: int = 30) -> DataFrame:
@@ -58,9 +71,26 @@ def session_hits(stored: DataFrame, *columns, gap_minutes: int = 30) -> DataFram
 
 
 def sessions(stored: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per session of (app_id, ip, user_agent), with its times, hits, first and last page."""
-    return (session_hits(stored, "page", gap_minutes=gap_minutes).groupBy(*VISITOR, "_session")
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("hits"), F.min_by("page", "ms").alias("entry_page"),
-                 F.max_by("page", "ms").alias("exit_page"))
+    """One row per session of (app_id, ip, user_agent), with its times, hits, first and last page.
+
+    Hits are first joined into runs within their chunk; only runs, a few per visitor and hour,
+    are then put in order over a visitor's whole history.
+    """
+    gap_ms = gap_minutes * 60_000
+
+    def numbered(rows: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
+        """``rows`` with _part, which rises at every row more than the gap after the one before."""
+        order = Window.partitionBy(*keys).orderBy(first)
+        late = F.when(F.col(first) - F.lag(last).over(order) > gap_ms, 1).otherwise(0)
+        return (rows.withColumn("_late", late)
+                .withColumn("_part", F.sum("_late").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+
+    chunk_key = VISITOR + ["chunk"]
+    runs = (numbered(visitor_hits(stored, "page"), chunk_key, "ms", "ms").groupBy(*chunk_key, "_part")
+            .agg(F.min("ms").alias("_first"), F.max("ms").alias("_last"), F.min("ts").alias("_start"), F.max("ts").alias("_end"),
+                 F.count(F.lit(1)).alias("_hits"), F.min_by("page", "ms").alias("_entry"), F.max_by("page", "ms").alias("_exit"))
+            .drop("_part"))
+    return (numbered(runs, VISITOR, "_first", "_last").groupBy(*VISITOR, "_part")
+            .agg(F.min("_start").alias("session_start"), F.max("_end").alias("session_end"), F.sum("_hits").alias("hits"),
+                 F.min_by("_entry", "_first").alias("entry_page"), F.max_by("_exit", "_first").alias("exit_page"))
             .select(*VISITOR, "session_start", "session_end", "hits", "entry_page", "exit_page"))

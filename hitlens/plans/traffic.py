@@ -239,8 +239,9 @@ def scan_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..operators.sessions import sessions
-    return sessions(stored_hits(read_table(spark, tables_dir, "hits")))
+    from ..operators.sessions import sessions, stored_by_hour
+    columns = ["seq", "app_id", "ts", "ip", "user_agent", "page"]
+    return sessions(stored_by_hour(read_table(spark, tables_dir, "hits").select(*columns)))
 
 
 def hit_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from hitlens.operators import dedup, sizing
+from hitlens.operators.sessions import sessions, stored_by_hour
 from hitlens.plans import ingest
 from hitlens.sources import store
 from hitlens.sources.tables import SCHEMAS
@@ -23,6 +24,14 @@ def _exchanges(df):
     return re.findall(r"Exchange \w+\((.*)\)", df._jdf.queryExecution().executedPlan().toString())
 
 
+def test_sessions_move_hits_twice(spark):
+    hits = _hits(spark, [(1, "s", 0, "1.1.1.1"), (2, "s", 0, "1.1.1.1"), (3, "s", 30, "1.1.1.1"), (4, "s", 60, "1.1.1.1"),
+                         (5, "s", 91, "1.1.1.1"), (6, "s", 119, "1.1.1.1"), (7, "s", 121, "1.1.1.1")])
+    found = sessions(stored_by_hour(hits))
+    assert len(_exchanges(found)) == 2
+    assert [(r.hits, r.entry_page, r.exit_page) for r in found.orderBy("session_start").collect()] == [(3, "/2", "/4"), (3, "/5", "/7")]
+
+
 def test_crowded_millisecond_is_thinned(spark):
     hits = _hits(spark, [(i, "s", 0, "") for i in range(50)] + [(100 + i, "s", 1 + i, "") for i in range(20)])
     thin = dedup.thin_crowds(hits, most=30)
