@@ -254,5 +254,4 @@ def weekly_referrer_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..operators.sessions import sessions
-    return reports.session_entry_pages(sessions(stored_hits(read_table(spark, tables_dir, "hits"))))
+    return reports.session_entry_pages(visitor_sessions(spark, tables_dir))
