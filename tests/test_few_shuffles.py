@@ -49,6 +49,12 @@ def test_large_hit_tables_are_stored_by_more_tasks(spark, tmp_path, monkeypatch)
     assert spark.read.parquet(str(tmp_path)).count() == 200
 
 
+def test_exported_records_are_compressed(spark, tmp_path):
+    _hits(spark, [(1, "s", 0, "1.1.1.1")]).write.parquet(f"{tmp_path}/hits.parquet")
+    out = ingest.export_hits_xml(spark, str(tmp_path))
+    assert out.count() == 1 and all(f.endswith(".txt.gz") for f in out.inputFiles())
+
+
 def test_large_tables_are_stored_for_merges_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
     _hits(spark, [(i, "s", i // 2, "") for i in range(400)]).write.parquet(f"{tmp_path}/hits.parquet")
