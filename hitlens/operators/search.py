@@ -31,18 +31,24 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
+def word_counts(posts: DataFrame) -> DataFrame:
+    """How often each word occurs in each distinct post.  Posts are dealt out whole, so their
+    words are counted where they are cut, without another shuffle."""
+    words = (posts.select("user_id", "ts", "text", F.xxhash64("text").alias("text_hash")).dropDuplicates(POST)
+             .select(*POST, words_of(F.col("text")).alias("words")))
+    return (words.select(*POST, F.size("words").cast("long").alias("length"), F.explode("words").alias("word"))
+            .groupBy("word", *POST, "length").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", _bucket(F.col("word"))))
+
+
 def index_posts(posts: DataFrame, path: str) -> None:
     """Write the index of the distinct posts that hold a word, in place of an earlier one."""
     spark = posts.sparkSession
-    words = (posts.select("user_id", "ts", "text").distinct()
-             .select("user_id", "ts", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words")))
-    counts = (words.select(*POST, F.size("words").cast("long").alias("length"), F.explode("words").alias("word"))
-              .groupBy("word", *POST, "length").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", _bucket(F.col("word"))))
-    store.write_table(counts, f"{path}/postings", ["bucket"], ["word", "ts"])
+    store.write_table(word_counts(posts), f"{path}/postings", ["bucket"], ["word", "ts"])
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
     store.write_table(postings.groupBy("bucket", "word").agg(F.count(F.lit(1)).alias("posts")), f"{path}/words", ["bucket"], ["word"])
-    # Of each post, the occurrences of all words add up to its length.
-    (postings.agg(F.count_distinct(*POST).alias("posts"), F.coalesce(F.sum("n"), F.lit(0)).alias("words"))
+    lengths = (posts.select("user_id", "ts", F.xxhash64("text").alias("text_hash"), F.size(words_of(F.col("text"))).alias("length"))
+               .where("length > 0").distinct())
+    (lengths.agg(F.count(F.lit(1)).alias("posts"), F.coalesce(F.sum("length"), F.lit(0)).alias("words"))
      .write.mode("overwrite").parquet(f"{path}/totals"))
 
 

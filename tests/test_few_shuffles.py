@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from hitlens.operators import dedup, sizing
+from hitlens.operators import dedup, search, sizing
 from hitlens.operators.sessions import sessions, stored_by_hour
 from hitlens.plans import ingest
 from hitlens.sources import store
@@ -32,6 +32,13 @@ def test_sessions_move_hits_twice(spark):
     assert [(r.hits, r.entry_page, r.exit_page) for r in found.orderBy("session_start").collect()] == [(3, "/2", "/4"), (3, "/5", "/7")]
 
 
+def test_words_are_counted_in_one_shuffle(spark):
+    posts = spark.createDataFrame([("u", START, "to be or not to be")] * 2, SCHEMAS["posts"])
+    counts = search.word_counts(posts)
+    assert len(_exchanges(counts)) == 1
+    assert {r.word: r.n for r in counts.collect()} == {"to": 2, "be": 2, "or": 1, "not": 1}
+
+
 def test_crowded_millisecond_is_thinned(spark):
     hits = _hits(spark, [(i, "s", 0, "") for i in range(50)] + [(100 + i, "s", 1 + i, "") for i in range(20)])
     thin = dedup.thin_crowds(hits, most=30)
