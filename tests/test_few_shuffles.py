@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hitlens.operators import dedup, search, sizing
 from hitlens.operators.sessions import sessions, stored_by_hour
 from hitlens.plans import ingest
-from hitlens.sources import store
+from hitlens.session import Workspace
+from hitlens.sources import store, xml
 from hitlens.sources.tables import SCHEMAS
 
 START = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -62,6 +63,21 @@ def test_exported_records_are_compressed(spark, tmp_path):
     assert out.count() == 1 and all(f.endswith(".txt.gz") for f in out.inputFiles())
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(120):
+        (tmp_path / "in" / f"{i}.txt").write_text(f"<webCollectionDTO><appId>{i}</appId></webCollectionDTO>")
+    work = Workspace(spark, "small-files")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        hits, _ = xml.read_collector_files(spark, str(tmp_path / "in"), work)
+        assert hits.select("app_id").distinct().count() == 120
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(spark.read.parquet(work.written[0]).inputFiles()) <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_large_tables_are_stored_for_merges_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
     _hits(spark, [(i, "s", i // 2, "") for i in range(400)]).write.parquet(f"{tmp_path}/hits.parquet")
