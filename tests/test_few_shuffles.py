@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from hitlens.operators import dedup, search, sizing
+from hitlens.operators import dedup, reports, search, sizing
 from hitlens.operators.sessions import sessions, stored_by_hour
 from hitlens.plans import ingest
 from hitlens.session import Workspace
@@ -40,6 +40,13 @@ def test_words_are_counted_in_one_shuffle(spark):
     assert {r.word: r.n for r in counts.collect()} == {"to": 2, "be": 2, "or": 1, "not": 1}
 
 
+def test_periods_are_summed_in_one_shuffle(spark):
+    report = spark.createDataFrame([("s", START.date(), "page", "/", 2)], "app_id string, day date, metric string, dim_value string, n long")
+    rolled = reports.period_report(report)
+    assert len(_exchanges(rolled)) == 1 and "grain" not in _exchanges(rolled)[0]
+    assert {r.n for r in rolled.collect()} == {2} and rolled.count() == 4
+
+
 def test_crowded_millisecond_is_thinned(spark):
     hits = _hits(spark, [(i, "s", 0, "") for i in range(50)] + [(100 + i, "s", 1 + i, "") for i in range(20)])
     thin = dedup.thin_crowds(hits, most=30)
