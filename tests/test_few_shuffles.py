@@ -25,6 +25,15 @@ def _exchanges(df):
     return re.findall(r"Exchange \w+\((.*)\)", df._jdf.queryExecution().executedPlan().toString())
 
 
+def test_shared_visitors_of_sampled_sites(spark):
+    hits = spark.range(30_000).select(F.explode(F.array(F.lit("a"), F.lit("b"), F.lit("c"))).alias("app_id"), "id") \
+        .where("app_id = 'a' and id < 20000 or app_id = 'b' and id >= 10000 or app_id = 'c' and id < 0 or app_id = 'c' and id = 29999") \
+        .select("app_id", F.col("id").cast("string").alias("ip"), F.lit(START.date()).alias("day"))
+    got = {(r.app_a, r.app_b): r.shared_est for r in reports.shared_visitors(reports.monthly_visitor_sets(hits, most=4000)).collect()}
+    assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")} and got["a", "c"] == 0
+    assert abs(got["a", "b"] - 10_000) < 900
+
+
 def test_sessions_move_hits_twice(spark):
     hits = _hits(spark, [(1, "s", 0, "1.1.1.1"), (2, "s", 0, "1.1.1.1"), (3, "s", 30, "1.1.1.1"), (4, "s", 60, "1.1.1.1"),
                          (5, "s", 91, "1.1.1.1"), (6, "s", 119, "1.1.1.1"), (7, "s", 121, "1.1.1.1")])
