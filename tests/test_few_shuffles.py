@@ -100,3 +100,30 @@ def test_large_tables_are_stored_for_merges_by_more_tasks(spark, tmp_path, monke
     ingest.store_hits_table(spark, str(tmp_path), f"{tmp_path}/stored")
     stored = ingest.read_loaded(spark, f"{tmp_path}/stored")
     assert stored.count() == 200 and len(stored.inputFiles()) > 16
+
+
+def test_daily_report_moves_each_hit_once(spark):
+    """All metrics are counted where a hit's day and site were dealt to, but for crowded sites."""
+    hits = _hits(spark, [(i, f"s{i % 3 // 2}", 300 * i, f"1.{i % 2}.{i % 5}.1") for i in range(60)] + [(60, None, 0, "")])
+    blocks = spark.createDataFrame([(1, 0, 3, 7), (1, 0, 3, 5), (1, 0, 4, 6), (1, 0, None, 1), (1, 1, 2, None)], "a int, b int, c int, city_id int")
+    report = reports.daily_report(hits, blocks)
+    moved = [e for e in _exchanges(report) if "app_id" in e]
+    assert len(moved) == 1 and "dim_value" not in moved[0]
+    got = sorted(map(str, report.collect()))
+    assert got == sorted(map(str, reports.daily_report(hits, blocks, most=2).collect()))
+    cities = report.where("metric = 'city'").groupBy("dim_value").agg(F.sum("n").alias("n"))
+    assert {r.dim_value: r.n for r in cities.collect()} == {"5": 24, "6": 6}
+
+
+def test_merges_of_few_and_many_replaced_hits_agree(spark, tmp_path, monkeypatch):
+    """Batches of two hits, one of them stored before, in tables small and large for their tasks."""
+    old = dedup.with_day(_hits(spark, [(i, "s", 600 * i, "") for i in range(40)])).select(*ingest.LOADED_SCHEMA.names)
+    new = dedup.with_day(_hits(spark, [(90, "s", 600, ""), (91, "s", 601, ""), (92, "s", 601, "")])).select(*ingest.LOADED_SCHEMA.names)
+    for rows_per_task in (1, 1000):
+        monkeypatch.setattr(store, "ROWS_PER_TASK", rows_per_task)
+        for most in (0, 1, 1000):
+            path = f"{tmp_path}/{rows_per_task}-{most}"
+            for hits in (old, new, new):
+                store.merge_hits(hits, path, ingest.LOADED_SCHEMA, hits, order=["page"], most=most)
+            pages = [r.page for r in ingest.read_loaded(spark, path).collect()]
+            assert sorted(pages) == sorted([f"/{i}" for i in range(40) if i != 1] + ["/90", "/92"])
