time_spent_daily: cut each log line a few times instead of a dozen

Symptom: totalling the time spent per day took far more CPU than reading the log, and slightly more per line in longer logs.
Evidence: the filters on duration and date were pushed below the split of the line, so the plan cut each line anew for every use of a token, each time with two slow patterns; one stage took nearly all the time.
Fix: tokens come from one pass of one pattern, and duration and date use them once each; lines that do not parse no longer cost an exception.
Effect: at 1 GB of input CPU 975 -> 138 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 87 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5738 -> 388 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 347 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 979 -> 161 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 87 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SEPARATORS = r"[^A-Za-z0-9_]+"
-_DIGITS = r"^[0-9]+$"
-MIN_TOKENS = 8
+# A run of [A-Za-z0-9_], or the empty token before a leading separator.
+_TOKEN = r"\w+|^(?!\w)"
 USER_TOKEN = 5
 DURATION_TOKEN = 7
 
@@ -17,28 +16,25 @@ DURATION_TOKEN = 7
 def tokens(line):
     """Word tokens of a line: trailing separators removed, then split on runs of
     characters outside [A-Za-z0-9_]; a leading separator leaves an empty first token."""
-    return F.split(F.regexp_replace(line, _SEPARATORS + "$", ""), _SEPARATORS)
+    return F.regexp_extract_all(line, F.lit(_TOKEN), F.lit(0))
+
+
+def _match(text, pattern: str, group: int = 0):
+    """What ``pattern`` finds in ``text``, or null."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), 0)
 
 
 def parse_activity(lines: DataFrame, keep_date: bool = False) -> DataFrame:
     """(user_id, duration) per usable line; token 7 loses its last character whatever
-    it is (no unit conversion) and must then be a 64-bit base-10 integer."""
-    t = tokens(F.col("value"))
-    digits = F.expr("substring(_raw, 1, length(_raw) - 1)")
-    parsed = (lines.select(t.alias("_t")).where(F.size("_t") >= MIN_TOKENS)
-              .select(F.get(F.col("_t"), USER_TOKEN).alias("user_id"), F.get(F.col("_t"), DURATION_TOKEN).alias("_raw"),
-                      *([F.get(F.col("_t"), i).alias(f"_d{i}") for i in range(3)] if keep_date else []))
-              .withColumn("_digits", digits)
-              .where(F.col("_digits").rlike(_DIGITS))
-              .withColumn("duration", F.col("_digits").try_cast("long"))
-              .where(F.col("duration").isNotNull()))
-    cols = ["user_id", "duration"]
+    it is (no unit conversion) and must then be a 64-bit base-10 integer.
+
+    A filter cuts the line anew for each use of its tokens, so each field uses them once."""
+    digits = _match(F.get(F.col("_t"), DURATION_TOKEN), "^([0-9]+).$", 1)
+    fields = [F.get(F.col("_t"), USER_TOKEN).alias("user_id"), digits.try_cast("long").alias("duration")]
     if keep_date:
-        date_text = F.concat_ws("-", "_d0", "_d1", "_d2")
-        ok = F.col("_d0").rlike(_DIGITS) & F.col("_d1").rlike(_DIGITS) & F.col("_d2").rlike(_DIGITS)
-        parsed = parsed.withColumn("day", F.when(ok, F.try_to_timestamp(date_text, F.lit("y-M-d")).cast("date")))
-        cols.append("day")
-    return parsed.select(*cols)
+        date_text = _match(F.array_join(F.slice("_t", 1, 3), "-"), "^[0-9]+-[0-9]+-[0-9]+$")
+        fields.append(F.try_to_timestamp(date_text, F.lit("y-M-d")).cast("date").alias("day"))
+    return lines.select(tokens(F.col("value")).alias("_t")).select(*fields).where(F.col("duration").isNotNull())
 
 
 def time_spent(lines: DataFrame) -> DataFrame:

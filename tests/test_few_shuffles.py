@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from hitlens.operators import dedup, reports, search, sizing
+from hitlens.operators import dedup, logs, reports, search, sizing
 from hitlens.operators.sessions import sessions, stored_by_hour
 from hitlens.plans import ingest
 from hitlens.session import Workspace
@@ -127,3 +127,17 @@ def test_merges_of_few_and_many_replaced_hits_agree(spark, tmp_path, monkeypatch
                 store.merge_hits(hits, path, ingest.LOADED_SCHEMA, hits, order=["page"], most=most)
             pages = [r.page for r in ingest.read_loaded(spark, path).collect()]
             assert sorted(pages) == sorted([f"/{i}" for i in range(40) if i != 1] + ["/90", "/92"])
+
+
+def test_log_lines_are_cut_once_for_each_field(spark):
+    # Lines made up for this test, most of them broken on purpose.
+    lines = spark.createDataFrame([(x,) for x in [
+        "2025-01-02 10:11 ann view 5s", "2025-1-2 10:11 ann view 7s...", "2025-01-02 10:11 ann view 5s", "2025-13-02 10:11 ann view 5s",
+        "May-01-02 10:11 ann view 5s", " 2025-01-02 10:11 ann view 5s", "2025-01-02 10:11 ann view", "2025-01-02 10:11 ann view 99999999999999999999s",
+        "2025-01-02 10:11 \u00e4nn view 5s 6s", "2025-01-02 10:11 bo view 0x", "2025-01-02 10:11 bo view 5", "", " ", None]], "value string")
+    spent = logs.time_spent_daily(lines)
+    assert sorted((r.user_id, str(r.day), r.total) for r in spent.collect()) == [("ann", "2025-01-02", 17), ("bo", "2025-01-02", 0), ("nn", "2025-01-02", 5)]
+    conditions = re.findall(r"Filter (.*)", spent._jdf.queryExecution().executedPlan().toString())
+    assert conditions and all(c.count("value#") <= 3 for c in conditions)
+    cut = lines.select(logs.tokens(F.col("value"))).collect()
+    assert [r[0] for r in cut[-4:]] == [["2025", "01", "02", "10", "11", "bo", "view", "5"], [""], [""], None]
