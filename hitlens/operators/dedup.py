refresh_daily_report: run the scan behind a report once when dealing hits out

Symptom: the job read 43 million rows to store 2.6 million hits, report on them and refresh the report.
Evidence: to deal hits out by range, Spark first ran the whole scan, browser rules and city lookup only to sample keys, then ran them again; hits were also counted twice before they were stored.
Fix: the count of hits by day and site, which was made anyway, now also tells which task a day's sites go to, so nothing is sampled; the number of hits is passed on instead of counted again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2483 -> 1834 s, shuffle 5.77 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 5.02 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 11043 -> 8106 s, shuffle 34.46 -> 34.71 GB, spill 16.33 -> 16.69 GB, read 36.35 -> 29.21 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 2385 -> 2216 s, shuffle 5.61 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 4.88 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -44,14 +44,15 @@ def stored_hits(hits: DataFrame) -> DataFrame:
     return latest_per_key(hits, ["app_id", "ts"], ["seq"])
 
 
-def thin_crowds(hits: DataFrame, most: int = 1_000_000, places: int = 65_536) -> DataFrame:
+def thin_crowds(hits: DataFrame, most: int = 1_000_000, places: int = 65_536, rows: int | None = None) -> DataFrame:
     """``hits``, less those of the same site and millisecond as a better one where a great many are.
 
     Hits may then be dealt out by keys of the caller's choice and reduced to one per site and
     millisecond there, without a flood of them (from a stopped clock, say) in one task.
     Sites and milliseconds are counted in ``places`` hash groups, of which few can be crowded.
+    ``rows`` is the number of hits if they were counted.
     """
-    total = hits.count()
+    total = hits.count() if rows is None else rows
     if total <= most:
         return hits
     place = F.pmod(F.xxhash64("app_id", "ts"), F.lit(places))

@@ -92,6 +92,24 @@ def report_fields(hits: DataFrame) -> DataFrame:
             .drop("user_agent", "ip", "data_type", "click_div", "header", "referrer"))
 
 
+def _deal_by_day(hits: DataFrame, tasks: int, days: list[tuple[int | None, int]]) -> DataFrame:
+    """Deal ``hits`` out in the order of days, a site's hits of a day to one task (``app_id_task``).
+
+    ``days`` has each day's number and rows, from which tasks of equal shares follow; Spark would
+    run all that gives ``hits`` twice to find them.
+    """
+    total, before, starts = sum(n for _, n in days), 0, []
+    for day, n in sorted((d, n) for d, n in days if d is not None):
+        starts.append((day, before, n))
+        before += n
+    starts = hits.sparkSession.createDataFrame(starts, "day_number int, before long, n long")
+    # The sites of a day share its tasks by their hash.
+    share = F.pmod(F.xxhash64("app_id"), F.lit(1_000_000)) / 1_000_000
+    task = (F.col("before") + share * F.col("n")) * tasks / max(total, 1)
+    return (hits.join(F.broadcast(starts), F.unix_date("day") == F.col("day_number"), "left")
+            .select(*hits.columns, F.coalesce(task.cast("int"), F.lit(0)).alias("app_id_task")).repartitionById(tasks, "app_id_task"))
+
+
 def daily_report(stored: DataFrame, ip_blocks: DataFrame, gaps: bool = False, most: int = 1_000_000) -> DataFrame:
     """The long daily report (app_id, day, metric, dim_value, n) in one pass over hits.
 
@@ -102,19 +120,21 @@ def daily_report(stored: DataFrame, ip_blocks: DataFrame, gaps: bool = False, mo
     each day then has rows of all metrics.
     """
     base = stored if "browser" in stored.columns else report_fields(stored)
-    place = F.xxhash64("day", "app_id")
-    rows, crowded = (base.groupBy(place.alias("place")).agg(_n())
-                     .agg(F.coalesce(F.sum("n"), F.lit(0)), F.collect_list(F.when(F.col("n") > most, F.col("place")))).first())
+    place, crowd = F.xxhash64("day", "app_id"), F.col("n") > most
+    days = (base.groupBy("day", place.alias("place")).agg(_n()).groupBy(F.unix_date("day").alias("day"))
+            .agg(F.coalesce(F.sum(F.when(~crowd, F.col("n"))), F.lit(0)).alias("n"), F.collect_list(F.when(crowd, F.col("place"))).alias("crowded")).collect())
+    crowded = [p for d in days for p in d.crowded]
     placed = (geo.locate(base.select("app_id", "day", "page", "browser", "os", "a", "b", "c"), ip_blocks, salt_misses=True)
               .select("app_id", "day", "page", "browser", "os", F.col("city_id").alias("city")))
 
-    def counted(hits: DataFrame) -> DataFrame:
+    def counted(hits: DataFrame, *dealt: str) -> DataFrame:
         values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("dim_value")) for m in ("page", "browser", "os", "city")])
-        return (hits.select("app_id", "day", F.explode(values).alias("e")).select("app_id", "day", "e.*")
-                .groupBy("app_id", "day", "metric", "dim_value").agg(_n()))
+        return (hits.select(*dealt, "app_id", "day", F.explode(values).alias("e")).select(*dealt, "app_id", "day", "e.*")
+                .groupBy(*dealt, "app_id", "day", "metric", "dim_value").agg(_n()).drop(*dealt))
 
     dealt = placed.where(~place.isin(crowded)) if crowded else placed
-    report = counted(dealt.repartitionByRange(tasks_for(base, rows), "day", "app_id"))
+    sizes = [(d.day, d.n) for d in days]
+    report = counted(_deal_by_day(dealt, tasks_for(base, sum(n for _, n in sizes)), sizes), "app_id_task")
     if crowded:
         report = report.unionByName(counted(placed.where(place.isin(crowded))))
     if gaps:

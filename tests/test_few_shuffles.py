@@ -111,6 +111,8 @@ def test_daily_report_moves_each_hit_once(spark):
     assert len(moved) == 1 and "dim_value" not in moved[0]
     got = sorted(map(str, report.collect()))
     assert got == sorted(map(str, reports.daily_report(hits, blocks, most=2).collect()))
+    # Dealing hits out needs no second run of what gives them, as Spark's own sampling does.
+    assert not any("rangepartitioning" in e for e in re.findall(r"Exchange .*", report._jdf.queryExecution().executedPlan().toString()))
     cities = report.where("metric = 'city'").groupBy("dim_value").agg(F.sum("n").alias("n"))
     assert {r.dim_value: r.n for r in cities.collect()} == {"5": 24, "6": 6}
 
