@@ -78,8 +78,8 @@ def daily_report(spark: SparkSession, tables_dir: str, out: str | None = None) -
     before, all metrics of the computed days are replaced and other days stay."""
     path = f"{run_dir(spark, 'daily_report', out)}/daily_report"
     days = with_day(read_table(spark, tables_dir, "hits").select("ts")) if out else None
-    stored = stored_hits(reports.report_fields(read_table(spark, tables_dir, "hits")))
-    store.write_report(reports.daily_report(stored, _blocks(spark, tables_dir)), path, days)
+    hits = reports.report_fields(read_table(spark, tables_dir, "hits"))
+    store.write_report(reports.daily_report(stored_hits(hits), _blocks(spark, tables_dir), collected=hits), path, days)
     return store.read_report(spark, path)
 
 

@@ -143,3 +143,13 @@ def test_log_lines_are_cut_once_for_each_field(spark):
     assert conditions and all(c.count("value#") <= 3 for c in conditions)
     cut = lines.select(logs.tokens(F.col("value"))).collect()
     assert [r[0] for r in cut[-4:]] == [["2025", "01", "02", "10", "11", "bo", "view", "5"], [""], [""], None]
+
+
+def test_daily_report_deals_by_collected_hits(spark):
+    """Hits that repeat a site and millisecond count once, though all of them tell where days go."""
+    hits = dedup.with_day(_hits(spark, [(i, f"s{i % 3 // 2}", 300 * (i // 6), f"1.0.{i % 5}.1") for i in range(60)] + [(60, None, 0, ""), (61, None, 0, "")]))
+    blocks = spark.createDataFrame([(1, 0, 3, 7)], "a int, b int, c int, city_id int")
+    stored = dedup.stored_hits(hits)
+    want = sorted(map(str, reports.daily_report(stored, blocks).collect()))
+    for most in (2, 1000):
+        assert want == sorted(map(str, reports.daily_report(stored, blocks, most=most, collected=hits).collect()))
